@@ -151,3 +151,40 @@ def friends_same_city(lists: DataFrame, profiles: DataFrame) -> DataFrame:
                     F.coalesce("same_city", F.lit(0)).cast("long").alias("same_city"))
             .withColumn("share", F.when(F.col("friends_with_profile") > 0,
                                         F.col("same_city") / F.col("friends_with_profile"))))
+
+
+def text_keyed_age_report(entries: DataFrame, keyed: DataFrame,
+                          as_of: dt.date | str | None = None) -> DataFrame:
+    """The unsorted age report over raw text, as a two-input join would see it.
+
+    ``entries``: ``user_id, entries`` (raw text entries in line order);
+    ``keyed``: ``key, first_name, address, city, state, birth_text`` with a
+    digit-only text key. One row per id with a list or a profile. With both,
+    the profile fields and the carry-mode mean: an entry whose exact text is a
+    key with a valid birth date contributes that age, any other entry repeats
+    the previous contribution (0 at first). Otherwise the other columns are
+    NULL.
+    """
+    from kith.sources.text import parse_birth_date
+
+    prof = (keyed.where(F.col("key").rlike(r"^[0-9]+$"))
+            .select("key", F.col("key").try_cast("bigint").alias("user_id"),
+                    "first_name", "address", "city", "state",
+                    completed_years(parse_birth_date(F.col("birth_text")), as_of).alias("age"))
+            .where(F.col("user_id").isNotNull()))
+    key_ages = prof.where(F.col("age").isNotNull()).select(
+        F.col("key").alias("entry"), F.col("age").alias("entry_age"))
+    walk = (Window.partitionBy("user_id").orderBy("pos")
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    exploded = entries.select("user_id", F.posexplode("entries").alias("pos", "entry"))
+    carried = (exploded.join(key_ages, "entry", "left")
+               .select("user_id", F.coalesce(F.last("entry_age", ignorenulls=True).over(walk),
+                                             F.lit(0)).alias("c")))
+    means = carried.groupBy("user_id").agg(F.avg("c").alias("_avg"))
+    both = F.col("_avg").isNotNull() & F.col("_has_profile")
+    joined = (means.join(prof.drop("key").withColumn("_has_profile", F.lit(True)), "user_id", "full")
+              .withColumn("_has_profile", F.coalesce("_has_profile", F.lit(False))))
+    return joined.select(
+        "user_id",
+        *[F.when(both, F.col(c)).alias(c) for c in ("first_name", "age", "address", "city", "state")],
+        F.when(both, F.col("_avg")).alias("avg_friend_age"))
