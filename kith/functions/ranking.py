@@ -38,3 +38,25 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataF
     return (sorted_df.join(F.broadcast(offsets), "_part")
             .withColumn(name, (F.col("_offset") + local_index + 1).cast("long"))
             .drop("_part", "_mono", "_offset"))
+
+
+def max_before(df: DataFrame, order_col: str, value_col: str, name: str) -> DataFrame:
+    """Add ``name`` = the largest ``value_col`` among rows with a strictly smaller
+    ``order_col`` (NULL for the smallest), without a single-partition window.
+
+    Rows are first reduced to one per distinct ``order_col`` value, so ties
+    never see each other. The distinct values are range-partitioned and
+    checkpointed; each partition scans its own rows, and a table with one row
+    per partition supplies the maximum of all earlier partitions.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    per_key = df.groupBy(order_col).agg(F.max(value_col).alias("_v"))
+    ranged = (per_key.repartitionByRange(order_col).sortWithinPartitions(order_col)
+              .withColumn("_part", F.spark_partition_id())).checkpoint(eager=True)
+    part_max = ranged.groupBy("_part").agg(F.max("_v").alias("_pm"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = part_max.select("_part", F.max("_pm").over(earlier).alias("_prev"))
+    inside = Window.partitionBy("_part").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    prefix = (ranged.join(F.broadcast(carried), "_part")
+              .select(order_col, F.greatest(F.max("_v").over(inside), F.col("_prev")).alias(name)))
+    return df.join(prefix, order_col)
