@@ -207,3 +207,34 @@ def most_listed_users(spark: SparkSession, tables_dir: str, k: int = 20) -> Data
     prof = tables.profiles(spark, tables_dir, ["user_id", "first_name", "city"])
     return (top.join(prof, "user_id", "left")
             .select("rank", "user_id", "listed_by", "first_name", "city"))
+
+
+def triangle_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from kith.operators import graph_stats
+    return graph_stats.triangle_counts(tables.friend_lists(spark, tables_dir))
+
+
+def clustering_coefficient(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from kith.operators import graph_stats
+    return graph_stats.clustering_coefficient(tables.friend_lists(spark, tables_dir))
+
+
+def two_hop_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from kith.operators import graph_stats
+    return graph_stats.two_hop_reach(tables.friend_lists(spark, tables_dir))
+
+
+def friend_recommendations(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    from kith.operators import graph_stats
+    return graph_stats.friend_recommendations(tables.friend_lists(spark, tables_dir),
+                                              tables.profiles(spark, tables_dir, ["user_id"]), k)
+
+
+def connected_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from kith.operators import iterative
+    return iterative.connected_components(tables.friend_lists(spark, tables_dir))
+
+
+def pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from kith.operators import iterative
+    return iterative.pagerank(tables.friend_lists(spark, tables_dir))
