@@ -16,9 +16,15 @@ def or_empty(friends: Column) -> Column:
     return F.coalesce(friends, empty_ids())
 
 
+def distinct_ids(friends: Column) -> Column:
+    """Distinct non-NULL entries in first-seen order (``array_except`` against
+    ``[NULL]`` drops NULLs and repeats in one step, without a lambda)."""
+    return F.array_except(or_empty(friends), F.array(F.lit(None).cast("bigint")))
+
+
 def linked_ids(friends: Column, owner: Column) -> Column:
     """Distinct ids a user links to: NULL list empty, repeats once, no self-loop."""
-    return F.array_compact(F.array_remove(F.array_distinct(or_empty(friends)), owner))
+    return F.array_remove(distinct_ids(friends), owner)
 
 
 def has_entries(friends: Column) -> Column:

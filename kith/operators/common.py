@@ -16,18 +16,48 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kith.operators.edges import adjacency, lookup_adjacency, reciprocal_pairs
-from kith.operators.intersect import HUB_DEGREE, pair_intersections
+from kith.operators.intersect import (HUB_DEGREE, intersect_light, pair_intersections,
+                                      probe_hub_links)
 
 DETAIL_TYPE = "array<struct<user_id:bigint,first_name:string,city:string>>"
 
 
 def common_friends(lists: DataFrame, hub_degree: int = HUB_DEGREE) -> DataFrame:
-    """``user_a, user_b, common, n_common`` for reciprocal pairs sharing someone."""
+    """``user_a, user_b, common, n_common`` for reciprocal pairs sharing someone.
+
+    Pairs of two short lists come from the grouped pair table and intersect
+    their arrays. Pairs with a hub (a list longer than ``hub_degree``) are
+    found from the hubs' own lists instead: each hub entry is joined to the
+    partner's row, which both proves the link is mutual and brings the
+    partner's list, and that list is walked and probed against the hub's
+    links, so a hub's list is never copied per pair.
+    """
     adj = adjacency(lists).where(F.col("degree") > 0)
     pairs = reciprocal_pairs(lists, with_degrees=True)
-    shared = pair_intersections(pairs, adj, exclude_endpoints=True, hub_degree=hub_degree)
-    return shared.select("user_a", "user_b", "common",
-                         F.size("common").cast("long").alias("n_common"))
+    light = intersect_light(pairs.where(F.greatest("degree_a", "degree_b") <= hub_degree), adj,
+                            exclude_endpoints=True)
+    heavy = probe_hub_links(_hub_partner_walk(adj, hub_degree), adj, hub_degree)
+    return light.unionByName(heavy).select(
+        "user_a", "user_b", "common", F.size("common").cast("long").alias("n_common"))
+
+
+def _hub_partner_walk(adj: DataFrame, hub_degree: int) -> DataFrame:
+    """``user_a, user_b, long_id, friend_id`` for every reciprocal hub pair.
+
+    The partner's list is walked (it is the shorter side unless both are
+    hubs); a pair of two hubs is emitted once, from its smaller id.
+    """
+    hubs = adj.where(F.col("degree") > F.lit(hub_degree)).select(
+        F.col("user_id").alias("hub"), F.explode("nbrs").alias("partner"))
+    partners = adj.select(F.col("user_id").alias("partner"), F.col("nbrs").alias("p_nbrs"),
+                          F.col("degree").alias("p_degree"))
+    mutual = (hubs.join(partners, "partner")
+              .where(F.array_contains("p_nbrs", F.col("hub")))
+              .where((F.col("p_degree") <= F.lit(hub_degree)) | (F.col("hub") < F.col("partner"))))
+    return (mutual.select(F.least("hub", "partner").alias("user_a"),
+                          F.greatest("hub", "partner").alias("user_b"),
+                          F.col("hub").alias("long_id"), F.explode("p_nbrs").alias("friend_id"))
+            .where(F.col("friend_id") != F.col("long_id")))
 
 
 def reciprocal_overlap(lists: DataFrame, hub_degree: int = HUB_DEGREE) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kith.functions.lists import linked_ids, or_empty
+from kith.functions.lists import distinct_ids, linked_ids, or_empty
 
 
 def explode_friends(lists: DataFrame) -> DataFrame:
@@ -44,7 +44,7 @@ def lookup_adjacency(lists: DataFrame) -> DataFrame:
     Self-loops stay (a pair lookup keeps them); only rows with a non-empty
     list are kept, since a user without entries "has no list".
     """
-    nbrs = F.array_compact(F.array_distinct(or_empty(F.col("friends"))))
+    nbrs = distinct_ids(F.col("friends"))
     return (lists.select("user_id", nbrs.alias("nbrs"))
             .withColumn("degree", F.size("nbrs"))
             .where(F.col("degree") > 0))

@@ -41,6 +41,34 @@ def _drop_endpoints(ids: Column) -> Column:
     return F.array_except(ids, F.array(F.col("user_a"), F.col("user_b")))
 
 
+def intersect_light(pairs: DataFrame, adj: DataFrame, *, exclude_endpoints: bool,
+                    keep_empty: bool = False) -> DataFrame:
+    """Intersect by bringing both arrays to the pair's row (short lists only)."""
+    nbrs = adj.select("user_id", "nbrs")
+    joined = (pairs.select("user_a", "user_b")
+              .join(nbrs.toDF("user_a", "nbrs_a"), "user_a")
+              .join(nbrs.toDF("user_b", "nbrs_b"), "user_b"))
+    shared = F.array_intersect("nbrs_a", "nbrs_b")
+    if exclude_endpoints:
+        shared = _drop_endpoints(shared)
+    out = joined.select("user_a", "user_b", F.array_sort(shared).alias("common"))
+    return out if keep_empty else out.where(F.size("common") > 0)
+
+
+def probe_hub_links(walked: DataFrame, adj: DataFrame, hub_degree: int) -> DataFrame:
+    """Keep walked rows ``user_a, user_b, long_id, friend_id`` whose friend the
+    hub ``long_id`` also lists, and gather them per pair.
+
+    Only hubs' links are exploded for the probe, and the probe is an
+    equi-join on ``(hub, friend)``, a key no more skewed than the links.
+    """
+    hub_links = (adj.where(F.col("degree") > F.lit(hub_degree))
+                 .select(F.col("user_id").alias("long_id"), F.explode("nbrs").alias("friend_id")))
+    return (walked.join(hub_links, ["long_id", "friend_id"], "left_semi")
+            .groupBy("user_a", "user_b")
+            .agg(F.array_sort(F.collect_list("friend_id")).alias("common")))
+
+
 def pair_intersections(pairs: DataFrame, adj: DataFrame, *, exclude_endpoints: bool,
                        keep_empty: bool = False,
                        hub_degree: int = HUB_DEGREE) -> DataFrame:
@@ -56,20 +84,9 @@ def pair_intersections(pairs: DataFrame, adj: DataFrame, *, exclude_endpoints: b
     pairs = _with_degrees(pairs.select(*[c for c in pairs.columns
                                          if c in ("user_a", "user_b", "degree_a", "degree_b")]),
                           adj)
-    nbrs = adj.select("user_id", "nbrs")
     is_light = F.greatest("degree_a", "degree_b") <= F.lit(hub_degree)
-
-    light = (pairs.where(is_light).select("user_a", "user_b")
-             .join(nbrs.withColumnRenamed("user_id", "user_a").withColumnRenamed("nbrs", "nbrs_a"),
-                   "user_a")
-             .join(nbrs.withColumnRenamed("user_id", "user_b").withColumnRenamed("nbrs", "nbrs_b"),
-                   "user_b"))
-    shared = F.array_intersect("nbrs_a", "nbrs_b")
-    if exclude_endpoints:
-        shared = _drop_endpoints(shared)
-    light = light.select("user_a", "user_b", F.array_sort(shared).alias("common"))
-    if not keep_empty:
-        light = light.where(F.size("common") > 0)
+    light = intersect_light(pairs.where(is_light), adj, exclude_endpoints=exclude_endpoints,
+                            keep_empty=keep_empty)
 
     # Hub pairs: walk the shorter list, probe the longer one's links.
     a_is_short = ((F.col("degree_a") < F.col("degree_b"))
@@ -78,17 +95,13 @@ def pair_intersections(pairs: DataFrame, adj: DataFrame, *, exclude_endpoints: b
                  .select("user_a", "user_b",
                          F.when(a_is_short, F.col("user_a")).otherwise(F.col("user_b")).alias("short_id"),
                          F.when(a_is_short, F.col("user_b")).otherwise(F.col("user_a")).alias("long_id")))
+    nbrs = adj.select("user_id", "nbrs")
     walked = (hub_pairs.join(nbrs.withColumnRenamed("user_id", "short_id"), "short_id")
               .select("user_a", "user_b", "long_id", F.explode("nbrs").alias("friend_id")))
     if exclude_endpoints:
         walked = walked.where((F.col("friend_id") != F.col("user_a"))
                               & (F.col("friend_id") != F.col("user_b")))
-    # Only hubs can be the long side here, so only hub links are probed.
-    hub_links = (adj.where(F.col("degree") > F.lit(hub_degree))
-                 .select(F.col("user_id").alias("long_id"), F.explode("nbrs").alias("friend_id")))
-    heavy = (walked.join(hub_links, ["long_id", "friend_id"], "left_semi")
-             .groupBy("user_a", "user_b")
-             .agg(F.array_sort(F.collect_list("friend_id")).alias("common")))
+    heavy = probe_hub_links(walked, adj, hub_degree)
     if keep_empty:
         heavy = (hub_pairs.select("user_a", "user_b").join(heavy, ["user_a", "user_b"], "left")
                  .select("user_a", "user_b",
