@@ -83,22 +83,26 @@ def incremental_common_friends(spark: SparkSession, tables_dir: str, root: str |
     return read_committed(spark, f"{out}/pairs_updated")
 
 
-def _touching_pairs(merged: DataFrame, touched: DataFrame) -> DataFrame:
-    """Reciprocal pairs of ``merged`` with at least one user in ``touched``."""
+def _touching_pairs(merged: DataFrame, touched: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Reciprocal pairs of ``merged`` with at least one user in ``touched``.
+
+    Each link carries its owner's "changed" flag, taken by a join of list
+    rows with the changed users (one row per user on each side). A mutual
+    pair has a link from both ends, so the grouped pair row sees both flags;
+    no join on the friend id, the skewed key, is needed.
+    """
     adj = adjacency(merged).where(F.col("degree") > 0)
-    links = adj.select("user_id", "degree", F.explode("nbrs").alias("friend_id"))
-    t = touched.select("user_id")
-    near = (links.join(t, "user_id", "left_semi")
-            .unionByName(links.join(t.withColumnRenamed("user_id", "friend_id"), "friend_id",
-                                    "left_semi"))
-            .distinct())
+    flagged = adj.join(touched.select("user_id", F.lit(True).alias("changed")), "user_id", "left")
+    links = flagged.select("user_id", "degree", F.coalesce("changed", F.lit(False)).alias("changed"),
+                           F.explode("nbrs").alias("friend_id"))
     lo, hi = F.least("user_id", "friend_id"), F.greatest("user_id", "friend_id")
     forward = F.col("user_id") < F.col("friend_id")
-    grouped = (near.groupBy(lo.alias("user_a"), hi.alias("user_b"))
+    grouped = (links.groupBy(lo.alias("user_a"), hi.alias("user_b"))
                .agg(F.count(F.lit(1)).alias("n"),
+                    F.max("changed").alias("changed"),
                     F.max(F.when(forward, F.col("degree"))).alias("degree_a"),
                     F.max(F.when(~forward, F.col("degree"))).alias("degree_b")))
-    return grouped.where(F.col("n") == 2).drop("n"), adj
+    return grouped.where((F.col("n") == 2) & F.col("changed")).drop("n", "changed"), adj
 
 
 def _updated_pairs(stored: DataFrame, merged: DataFrame, touched: DataFrame,
