@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kith.functions.lists import distinct_ids
 from kith.operators.edges import adjacency, reciprocal_pairs
 from kith.operators.intersect import HUB_DEGREE, pair_intersections
 
@@ -58,19 +59,53 @@ def _links(lists: DataFrame) -> DataFrame:
         .where(F.col("friend_id").isNotNull())
 
 
-def two_hop_reach(lists: DataFrame) -> DataFrame:
-    """``user_id, one_hop, two_hop``: distinct ids reached in one or two steps."""
-    first = _links(lists).where(F.col("friend_id") != F.col("user_id"))
-    second = (first.join(_links(lists).toDF("friend_id", "x"), "friend_id")
-              .select("user_id", "x"))
-    reach = (first.select("user_id", F.col("friend_id").alias("x")).unionByName(second)
-             .where(F.col("x") != F.col("user_id")).distinct())
-    one = first.groupBy("user_id").agg(F.count(F.lit(1)).alias("one_hop"))
-    two = reach.groupBy("user_id").agg(F.count(F.lit(1)).alias("two_hop"))
-    owners = lists.where(F.size("friends") > 0).select("user_id")
-    return (owners.join(one, "user_id", "left").join(two, "user_id", "left")
-            .select("user_id", F.coalesce("one_hop", F.lit(0)).cast("long").alias("one_hop"),
-                    F.coalesce("two_hop", F.lit(0)).cast("long").alias("two_hop")))
+def two_hop_reach(lists: DataFrame, hub_degree: int = HUB_DEGREE) -> DataFrame:
+    """``user_id, one_hop, two_hop``: distinct ids reached in one or two steps.
+
+    Exact. Steps through a friend with a short list are enumerated. A hub's
+    list (over ``hub_degree`` entries) is never expanded once per lister:
+    the part of a user's reach that comes through hubs is the union of the
+    lists of the hubs they list, whose size is computed once per distinct set
+    of hubs; ids reached both ways are found by probing the hubs' links.
+    """
+    full = (lists.select("user_id", distinct_ids(F.col("friends")).alias("ids"))
+            .where(F.size("ids") > 0))
+    sizes = full.select(F.col("user_id").alias("w"), F.size("ids").alias("w_size"))
+    first = (full.select("user_id", F.explode(F.array_remove("ids", F.col("user_id"))).alias("w"))
+             .join(sizes, "w", "left"))
+    is_hub = F.coalesce(F.col("w_size") > F.lit(hub_degree), F.lit(False))
+    hub_of = first.where(is_hub).select("user_id", F.col("w").alias("h"))
+    entries = full.select(F.col("user_id").alias("w"), F.explode("ids").alias("x"))
+    hub_links = (full.where(F.size("ids") > F.lit(hub_degree))
+                 .select(F.col("user_id").alias("h"), F.explode("ids").alias("x")))
+
+    near = (first.select("user_id", F.col("w").alias("x"))
+            .unionByName(first.where(~is_hub).select("user_id", "w").join(entries, "w")
+                         .select("user_id", "x"))
+            .where(F.col("x") != F.col("user_id")).distinct())
+    covered = (near.join(hub_of, "user_id").join(hub_links, ["h", "x"], "left_semi")
+               .select("user_id", "x").distinct())
+    near_only = (near.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_near"))
+                 .join(covered.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_covered")),
+                       "user_id", "left"))
+
+    hub_sets = hub_of.groupBy("user_id").agg(F.array_sort(F.collect_list("h")).alias("hubs"))
+    set_sizes = (hub_sets.select("hubs").distinct()
+                 .select("hubs", F.explode("hubs").alias("h")).join(hub_links, "h")
+                 .select("hubs", "x").distinct()
+                 .groupBy("hubs").agg(F.count(F.lit(1)).alias("n_hub")))
+    self_reached = (hub_of.join(hub_links.withColumnRenamed("x", "user_id"), ["h", "user_id"],
+                                "left_semi")
+                    .select("user_id").distinct().withColumn("self", F.lit(1)))
+    via_hubs = (hub_sets.join(set_sizes, "hubs").join(self_reached, "user_id", "left")
+                .select("user_id", (F.col("n_hub") - F.coalesce("self", F.lit(0))).alias("n_far")))
+
+    return (full.select("user_id", F.size(F.array_remove("ids", F.col("user_id"))).cast("long")
+                        .alias("one_hop"))
+            .join(near_only, "user_id", "left").join(via_hubs, "user_id", "left")
+            .select("user_id", "one_hop",
+                    (F.coalesce("n_near", F.lit(0)) - F.coalesce("n_covered", F.lit(0))
+                     + F.coalesce("n_far", F.lit(0))).cast("long").alias("two_hop")))
 
 
 def friend_recommendations(lists: DataFrame, profiles: DataFrame, k: int = 5) -> DataFrame:
