@@ -59,24 +59,39 @@ def _links(lists: DataFrame) -> DataFrame:
         .where(F.col("friend_id").isNotNull())
 
 
-def two_hop_reach(lists: DataFrame, hub_degree: int = HUB_DEGREE) -> DataFrame:
+#: Two-step paths an intermediary may open before its list is treated as a hub.
+PATH_BUDGET = 1 << 16
+
+
+def _path_hubs(full: DataFrame, path_budget: int) -> DataFrame:
+    """``w``: ids whose two-step paths (times listed × own list size) exceed the budget."""
+    listed_by = (full.select(F.explode(F.array_remove("ids", F.col("user_id"))).alias("w"))
+                 .groupBy("w").agg(F.count(F.lit(1)).alias("n_in")))
+    return (full.select(F.col("user_id").alias("w"), F.size("ids").alias("w_size"))
+            .join(listed_by, "w")
+            .where(F.col("n_in") * F.col("w_size") > F.lit(path_budget))
+            .select("w", F.lit(True).alias("is_hub")))
+
+
+def two_hop_reach(lists: DataFrame, path_budget: int = PATH_BUDGET) -> DataFrame:
     """``user_id, one_hop, two_hop``: distinct ids reached in one or two steps.
 
-    Exact. Steps through a friend with a short list are enumerated. A hub's
-    list (over ``hub_degree`` entries) is never expanded once per lister:
+    Exact. Steps through ordinary friends are enumerated. A hub (a friend
+    whose listers times list length exceed ``path_budget``) is never expanded
+    once per lister:
     the part of a user's reach that comes through hubs is the union of the
     lists of the hubs they list, whose size is computed once per distinct set
     of hubs; ids reached both ways are found by probing the hubs' links.
     """
     full = (lists.select("user_id", distinct_ids(F.col("friends")).alias("ids"))
             .where(F.size("ids") > 0))
-    sizes = full.select(F.col("user_id").alias("w"), F.size("ids").alias("w_size"))
+    hubs = _path_hubs(full, path_budget)
     first = (full.select("user_id", F.explode(F.array_remove("ids", F.col("user_id"))).alias("w"))
-             .join(sizes, "w", "left"))
-    is_hub = F.coalesce(F.col("w_size") > F.lit(hub_degree), F.lit(False))
+             .join(hubs, "w", "left"))
+    is_hub = F.coalesce(F.col("is_hub"), F.lit(False))
     hub_of = first.where(is_hub).select("user_id", F.col("w").alias("h"))
     entries = full.select(F.col("user_id").alias("w"), F.explode("ids").alias("x"))
-    hub_links = (full.where(F.size("ids") > F.lit(hub_degree))
+    hub_links = (full.join(hubs.withColumnRenamed("w", "user_id"), "user_id")
                  .select(F.col("user_id").alias("h"), F.explode("ids").alias("x")))
 
     near = (first.select("user_id", F.col("w").alias("x"))
@@ -108,22 +123,73 @@ def two_hop_reach(lists: DataFrame, hub_degree: int = HUB_DEGREE) -> DataFrame:
                      + F.coalesce("n_far", F.lit(0))).cast("long").alias("two_hop")))
 
 
-def friend_recommendations(lists: DataFrame, profiles: DataFrame, k: int = 5) -> DataFrame:
+def friend_recommendations(lists: DataFrame, profiles: DataFrame, k: int = 5,
+                           path_budget: int = PATH_BUDGET) -> DataFrame:
     """Up to ``k`` unlisted profiled ids per user, by how many of their friends list them.
 
-    Scores are counts of two-step paths through distinct friends; the
-    per-user top ``k`` is a ranking filter, which Spark limits inside each
-    task before the exchange.
+    Exact. ``score(u, v)`` counts the distinct friends ``w`` of ``u`` whose
+    list holds ``v``. Steps through ordinary friends are enumerated. A hub
+    (listers times list length over ``path_budget``) adds one to every id of
+    its list, so
+    for the ids reached only through hubs the order (hub count, then id)
+    depends only on the set of hubs a user lists: it is ranked once per
+    distinct hub set, and each user reads just the first entries of it, as
+    many as it may have to skip (its own list and its enumerated candidates)
+    plus ``k``, rounded up to a power of two so the read is an equi-join.
     """
-    links = _links(lists)
-    paths = (links.where(F.col("friend_id") != F.col("user_id"))
-             .join(links.toDF("friend_id", "candidate"), "friend_id")
-             .where((F.col("candidate") != F.col("user_id"))
-                    & (F.col("candidate") != F.col("friend_id"))))
-    fresh = (paths.join(links.toDF("user_id", "candidate"), ["user_id", "candidate"], "left_anti")
-             .join(profiles.select(F.col("user_id").alias("candidate")), "candidate", "left_semi"))
-    scores = fresh.groupBy("user_id", "candidate").agg(F.count(F.lit(1)).alias("score"))
+    full = (lists.select("user_id", distinct_ids(F.col("friends")).alias("ids"))
+            .where(F.size("ids") > 0))
+    has_profile = profiles.select(F.col("user_id").alias("candidate"))
+    hubs = _path_hubs(full, path_budget)
+    first = (full.select("user_id", F.explode(F.array_remove("ids", F.col("user_id"))).alias("w"))
+             .join(hubs, "w", "left"))
+    is_hub = F.coalesce(F.col("is_hub"), F.lit(False))
+    hub_of = first.where(is_hub).select("user_id", F.col("w").alias("h"))
+    entries = full.select(F.col("user_id").alias("w"), F.explode("ids").alias("candidate"))
+    hub_links = (full.join(hubs.withColumnRenamed("w", "user_id"), "user_id")
+                 .select(F.col("user_id").alias("h"), F.explode("ids").alias("candidate")))
+    listed = full.select("user_id", F.explode("ids").alias("candidate"))
+
+    # candidates reached through at least one short list, scored in full
+    near = (first.where(~is_hub).select("user_id", "w").join(entries, "w")
+            .where((F.col("candidate") != F.col("user_id")) & (F.col("candidate") != F.col("w")))
+            .groupBy("user_id", "candidate").agg(F.count(F.lit(1)).alias("near_score")))
+    near = near.join(listed, ["user_id", "candidate"], "left_anti")
+    hub_bonus = (near.select("user_id", "candidate").join(hub_of, "user_id")
+                 .join(hub_links, ["h", "candidate"], "left_semi")
+                 .where(F.col("candidate") != F.col("h"))
+                 .groupBy("user_id", "candidate").agg(F.count(F.lit(1)).alias("bonus")))
+    scored_near = (near.join(hub_bonus, ["user_id", "candidate"], "left")
+                   .join(has_profile, "candidate", "left_semi")
+                   .select("user_id", "candidate",
+                           (F.col("near_score") + F.coalesce("bonus", F.lit(0))).alias("score")))
+
+    # candidates reached only through hubs: a ranking per distinct hub set
+    hub_sets = hub_of.groupBy("user_id").agg(F.array_sort(F.collect_list("h")).alias("hubs"))
+    ranked = (hub_sets.select("hubs").distinct()
+              .select("hubs", F.explode("hubs").alias("h")).join(hub_links, "h")
+              .where(F.col("candidate") != F.col("h"))
+              .groupBy("hubs", "candidate").agg(F.count(F.lit(1)).alias("score"))
+              .join(has_profile, "candidate", "left_semi")
+              .withColumn("pos", F.row_number().over(
+                  Window.partitionBy("hubs").orderBy(F.col("score").desc(), F.col("candidate")))))
+    skip = (full.select("user_id", F.size("ids").alias("n_listed"))
+            .join(near.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_near")), "user_id", "left"))
+    need = (hub_sets.join(skip, "user_id")
+            .select("user_id", "hubs",
+                    F.ceil(F.log2(F.col("n_listed") + F.coalesce("n_near", F.lit(0)) + F.lit(k + 1)))
+                    .cast("int").alias("size_class")))
+    classes = need.select("size_class").distinct()
+    prefix = (ranked.crossJoin(F.broadcast(classes))
+              .where(F.col("pos") <= F.pow(F.lit(2), F.col("size_class"))))
+    far = (need.join(prefix, ["hubs", "size_class"])
+           .where(F.col("candidate") != F.col("user_id"))
+           .join(listed, ["user_id", "candidate"], "left_anti")
+           .join(near.select("user_id", "candidate"), ["user_id", "candidate"], "left_anti")
+           .select("user_id", "candidate", "score"))
+
     order = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("candidate").asc())
-    return (scores.withColumn("rank", F.row_number().over(order).cast("int"))
+    return (scored_near.unionByName(far)
+            .withColumn("rank", F.row_number().over(order).cast("int"))
             .where(F.col("rank") <= k)
-            .select("user_id", "rank", "candidate", "score"))
+            .select("user_id", "rank", "candidate", F.col("score").cast("long").alias("score")))
