@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: The snapshot date of the friend-list and profile tables; the default
-#: reference date for every age computed by this package.
+#: as-of date for every age computed by this package.
 DEFAULT_AS_OF = dt.date(2026, 3, 1)
 
 
@@ -25,8 +25,8 @@ def completed_years(birth: Column, as_of: dt.date | str | None = None) -> Column
     """Completed years between ``birth`` and ``as_of``.
 
     The year difference, minus one when the birth (month, day) comes later in
-    the year than the reference (month, day). A birthday on the reference
-    day counts, and 29 February turns over on 1 March in other years. NULL
+    the year than the as-of (month, day). A birthday on the as-of day
+    counts, and 29 February turns over on 1 March in other years. NULL
     stays NULL. This is deliberately not ``months_between / 12``, which
     counts 2000-02-29 to 2021-02-28 as a full 21 years.
     """
