@@ -22,19 +22,14 @@ from pyspark.sql import functions as F
 
 from kith.functions.lists import empty_ids, or_empty
 from kith.functions.ranking import max_before
+from kith.functions.times import utc_day, utc_hour_start, utc_instant
 
 #: The time of the friend-list snapshot; earlier changes are already in it.
-SNAPSHOT_TIME = dt.datetime(2026, 3, 1, 0, 0, 0)
+SNAPSHOT_TIME = dt.datetime(2026, 3, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
 #: How late a change may arrive before it counts as late.
 LATE_AFTER = dt.timedelta(hours=1)
 
 
-def _ts(value: dt.datetime | str) -> Column:
-    if isinstance(value, str):
-        value = dt.datetime.fromisoformat(value)
-    return F.lit(value.replace(tzinfo=None)).cast("timestamp")
-
-
 def dedupe_friend_changes(changes: DataFrame) -> DataFrame:
     """One row per ``change_id`` with the earliest ``received_at`` of its copies.
 
@@ -51,9 +46,9 @@ def dedupe_friend_changes(changes: DataFrame) -> DataFrame:
 
 def counted_changes(changes: DataFrame, since: dt.datetime = SNAPSHOT_TIME,
                     until: dt.datetime | str | None = None) -> DataFrame:
-    cond = F.col("changed_at") >= _ts(since)
+    cond = F.col("changed_at") >= utc_instant(since)
     if until is not None:
-        cond = cond & (F.col("changed_at") <= _ts(until))
+        cond = cond & (F.col("changed_at") <= utc_instant(until))
     return changes.where(cond)
 
 
@@ -105,7 +100,7 @@ def daily_change_activity(changes: DataFrame) -> DataFrame:
     """Per UTC day of ``changed_at``: adds, removes, active users, late changes."""
     once = dedupe_friend_changes(changes)
     late = F.col("received_at") > F.col("changed_at") + F.expr("INTERVAL 1 HOUR")
-    return (once.groupBy(F.to_date("changed_at").alias("day"))
+    return (once.groupBy(utc_day(F.col("changed_at")).alias("day"))
             .agg(F.sum((F.col("action") == "add").cast("long")).alias("adds"),
                  F.sum((F.col("action") == "remove").cast("long")).alias("removes"),
                  F.countDistinct("user_id").alias("active_users"),
@@ -140,7 +135,7 @@ def follow_counts(changes: DataFrame, delay: dt.timedelta = LATE_AFTER) -> DataF
                            F.col("received_at")).alias("c"))
              .select("c.*"))
     counted = first.where(~F.col("late"))
-    return (counted.groupBy("friend_id", F.date_trunc("hour", "changed_at").alias("window_start"))
+    return (counted.groupBy("friend_id", utc_hour_start(F.col("changed_at")).alias("window_start"))
             .agg(F.sum((F.col("action") == "add").cast("long")).alias("adds"),
                  F.sum((F.col("action") == "remove").cast("long")).alias("removes"))
             .withColumn("net", F.col("adds") - F.col("removes")))

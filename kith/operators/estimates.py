@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kith.functions.lists import distinct_ids
+from kith.functions.times import utc_day
 from kith.operators.edges import adjacency, undirected_edges
 from kith.operators.intersect import HUB_DEGREE, pair_intersections
 
@@ -61,7 +62,7 @@ def approx_friend_age_quantiles(ranking: DataFrame) -> DataFrame:
 def approx_daily_new_followers(changes: DataFrame) -> DataFrame:
     """``friend_id, day, est_adders``: approximate distinct adders per listed user and day."""
     return (changes.where(F.col("action") == "add")
-            .groupBy("friend_id", F.to_date("changed_at").alias("day"))
+            .groupBy("friend_id", utc_day(F.col("changed_at")).alias("day"))
             .agg(F.approx_count_distinct("user_id", 0.01).alias("est_adders")))
 
 

@@ -21,7 +21,7 @@ from kith.sources import tables
 from kith.sources.committed import read_committed, write_once
 
 #: Default moment for the list-as-of job.
-DEFAULT_AS_OF_TIME = dt.datetime(2026, 3, 15, 0, 0, 0)
+DEFAULT_AS_OF_TIME = dt.datetime(2026, 3, 15, 0, 0, 0, tzinfo=dt.timezone.utc)
 
 
 def _root(spark: SparkSession, root: str | None, name: str) -> str:

@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kith.functions.ranking import max_before
+from kith.functions.times import utc_hour_start
 from kith.operators import changes
 from kith.session import ensure_checkpoint_dir, scratch_path
 from kith.sources import tables
@@ -120,7 +121,7 @@ def stream_follow_counts(spark: SparkSession, tables_dir: str, root: str | None
         if old_ids:
             first = first.join(spark.read.parquet(*old_ids), "change_id", "left_anti")
         counts = (first.where(~F.col("late"))
-                  .groupBy("friend_id", F.date_trunc("hour", "changed_at").alias("window_start"))
+                  .groupBy("friend_id", utc_hour_start(F.col("changed_at")).alias("window_start"))
                   .agg(F.sum((F.col("action") == "add").cast("long")).alias("adds"),
                        F.sum((F.col("action") == "remove").cast("long")).alias("removes")))
         write_once(rows.select("change_id").distinct(), f"{out}/seen_ids/{tag}")

@@ -119,3 +119,23 @@ def test_carry_equals_skip_when_all_known(spark, graph):
 def test_explode_counts_every_entry(graph):
     lists, _ = graph
     assert edges.explode_friends(lists).count() == sum(len(f or []) for _, f in LISTS)
+
+
+def test_change_buckets_ignore_session_time_zone(spark, sf001):
+    from kith.plans import changes
+    from kith.sources import tables
+    from kith.operators import changes as ops
+
+    def run():
+        log = tables.friend_changes(spark, sf001)
+        return (spark_rows(changes.daily_change_activity(spark, sf001)),
+                spark_rows(ops.follow_counts(log)),
+                spark_rows(changes.friend_lists_as_of(spark, sf001)))
+
+    in_utc = run()
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        elsewhere = run()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert elsewhere == in_utc
