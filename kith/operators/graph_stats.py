@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kith.functions.lists import distinct_ids
-from kith.operators.edges import adjacency, reciprocal_pairs
+from kith.operators.edges import reciprocal_pairs
 from kith.operators.intersect import HUB_DEGREE, pair_intersections
 
 
@@ -53,12 +53,6 @@ def clustering_coefficient(lists: DataFrame, hub_degree: int = HUB_DEGREE) -> Da
                       F.when(d >= 2, 2.0 * F.col("triangles") / (d * (d - 1))).alias("coefficient"))
 
 
-def _links(lists: DataFrame) -> DataFrame:
-    """Distinct ``user_id, friend_id`` with self-loops kept."""
-    return lists.select("user_id", F.explode(F.array_distinct("friends")).alias("friend_id")) \
-        .where(F.col("friend_id").isNotNull())
-
-
 #: Two-step paths an intermediary may open before its list is treated as a hub.
 PATH_BUDGET = 1 << 16
 

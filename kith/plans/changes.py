@@ -191,8 +191,3 @@ def nightly_graph_refresh(spark: SparkSession, tables_dir: str, root: str | None
             .select(F.lit(name).alias("table_name"), "rows")
         counts = part if counts is None else counts.unionByName(part)
     return counts
-
-
-def stream_source_schema() -> str:
-    return ("change_id bigint, user_id bigint, friend_id bigint, action string, "
-            "changed_at timestamp, received_at timestamp, device string")
