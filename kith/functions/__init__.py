@@ -1,0 +1 @@
+"""Column expressions and distributed ranking helpers."""
