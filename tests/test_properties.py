@@ -112,3 +112,50 @@ def test_triangles_and_shared_counts_agree(spark, lists):
     total = sum(r.n_common for r in common.common_friends(sym_df).collect())
     triangles = sum(r.triangles for r in graph_stats.triangle_counts(sym_df).collect())
     assert total == triangles
+
+
+CHANGES = st.lists(
+    st.tuples(st.integers(min_value=1, max_value=8),        # user
+              st.integers(min_value=1, max_value=10),       # friend
+              st.sampled_from(["add", "remove"]),
+              st.integers(min_value=-2, max_value=6)),      # day offset from the snapshot
+    max_size=25)
+
+
+@SETTINGS
+@given(lists=LISTS, log=CHANGES, at=st.integers(min_value=0, max_value=6))
+def test_merge_matches_replay(spark, lists, log, at):
+    import datetime as dt
+
+    from kith.operators import changes as ops
+
+    start = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    rows = []
+    for i, (u, f, action, day) in enumerate(log):
+        when = start + dt.timedelta(days=day)
+        rows.append((1000 + i, u, f, action, when, when + dt.timedelta(seconds=5), "web"))
+        if i % 4 == 0:  # a redelivered copy of the same change
+            rows.append((1000 + i, u, f, action, when, when + dt.timedelta(hours=2), "web"))
+    schema = ("change_id bigint, user_id bigint, friend_id bigint, action string, "
+              "changed_at timestamp, received_at timestamp, device string")
+    log_df = spark.createDataFrame(rows, schema)
+    until = start + dt.timedelta(days=at)
+
+    counted = {}
+    for cid, u, f, action, when, _, _ in rows:
+        if start <= when <= until:
+            key = (u, f)
+            if key not in counted or (when, cid) > counted[key][:2]:
+                counted[key] = (when, cid, action)
+    expected = {u: list(fs or []) for u, fs in lists.items()}
+    for u in {u for u, _ in counted}:
+        expected.setdefault(u, [])
+    for u in list(expected):
+        mine = {f: w for (uu, f), w in counted.items() if uu == u}
+        kept = [f for f in expected[u] if not (f in mine and mine[f][2] == "remove")]
+        adds = sorted((w[0], w[1], f) for f, w in mine.items()
+                      if w[2] == "add" and f not in expected[u])
+        expected[u] = kept + [f for _, _, f in adds]
+    got = {r.user_id: list(r.friends)
+           for r in ops.apply_friend_changes(frame(spark, lists), log_df, until=until).collect()}
+    assert got == expected
