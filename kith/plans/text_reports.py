@@ -193,11 +193,22 @@ def read_age_report(spark: SparkSession, tables_dir: str, as_of: dt.date | None
 
 def friend_age_ranking_report(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None,
                               out_dir: str | None = None) -> DataFrame:
-    """The age ranking end to end: unsorted report, read back, ranked report."""
+    """The age ranking end to end: unsorted report, read back, ranked report.
+
+    The unsorted report is the hand-off between the two steps: the users and
+    fields of the ranking are read back from it. Its averages are
+    single-precision text, so the rank and the returned averages use the
+    exact means of the materialised join rows, matched by user id.
+    """
     out = _out(spark, out_dir, "friend_age_ranking_report")
-    reports.write_report(friend_age_rows(spark, tables_dir, as_of), f"{out}/unsorted", "unsorted")
+    ensure_checkpoint_dir(spark)
+    rows = friend_age_rows(spark, tables_dir, as_of).checkpoint(eager=True)
+    reports.write_report(rows, f"{out}/unsorted", "unsorted")
     saved = reports.parse_age_report(reports.read_lines(spark, f"{out}/unsorted"))
-    ranked = global_rank(saved, [F.col("avg_friend_age").desc_nulls_last(), F.col("user_id").asc()])
+    exact = rows.select("user_id", F.col("avg_friend_age").alias("exact_avg"))
+    both = (saved.join(exact, "user_id")
+            .withColumn("avg_friend_age", F.col("exact_avg")).drop("exact_avg"))
+    ranked = global_rank(both, [F.col("avg_friend_age").desc_nulls_last(), F.col("user_id").asc()])
     ranked = ranked.select(*ages.RANK_COLUMNS).checkpoint(eager=True)
     reports.write_report(ranked, f"{out}/ranked", "ranked")
     return ranked
