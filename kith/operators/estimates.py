@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kith.functions.lists import distinct_ids
+from kith.functions.scalars import with_scalars
 from kith.functions.times import utc_day
 from kith.operators.edges import adjacency, undirected_edges
 from kith.operators.intersect import HUB_DEGREE, pair_intersections
@@ -76,7 +77,7 @@ def approx_most_listed(lists: DataFrame, share: float = 0.01) -> DataFrame:
     listed = (adj.select(F.explode("nbrs").alias("user_id")).groupBy("user_id")
               .agg(F.count(F.lit(1)).alias("n")))
     total = lists.agg(F.count(F.lit(1)).alias("r"))
-    return (listed.crossJoin(F.broadcast(total))
+    return (with_scalars(listed, total)
             .select("user_id", (F.col("n") / F.col("r")).alias("est_share"))
             .where(F.col("est_share") >= share))
 

@@ -129,7 +129,8 @@ def friend_recommendations(lists: DataFrame, profiles: DataFrame, k: int = 5,
     depends only on the set of hubs a user lists: it is ranked once per
     distinct hub set, and each user reads just the first entries of it, as
     many as it may have to skip (its own list and its enumerated candidates)
-    plus ``k``, rounded up to a power of two so the read is an equi-join.
+    plus ``k``, rounded up to a power of two: positions fall in power-of-two
+    bands, so the read is an equi-join on (hub set, band).
     """
     full = (lists.select("user_id", distinct_ids(F.col("friends")).alias("ids"))
             .where(F.size("ids") > 0))
@@ -169,14 +170,15 @@ def friend_recommendations(lists: DataFrame, profiles: DataFrame, k: int = 5,
                   Window.partitionBy("hubs").orderBy(F.col("score").desc(), F.col("candidate")))))
     skip = (full.select("user_id", F.size("ids").alias("n_listed"))
             .join(near.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_near")), "user_id", "left"))
+    # a ranked entry at position p sits in band ceil(log2 p); a user needing
+    # the first 2^c entries asks for bands 0..c, an equi-join on (hubs, band)
     need = (hub_sets.join(skip, "user_id")
             .select("user_id", "hubs",
-                    F.ceil(F.log2(F.col("n_listed") + F.coalesce("n_near", F.lit(0)) + F.lit(k + 1)))
-                    .cast("int").alias("size_class")))
-    classes = need.select("size_class").distinct()
-    prefix = (ranked.crossJoin(F.broadcast(classes))
-              .where(F.col("pos") <= F.pow(F.lit(2), F.col("size_class"))))
-    far = (need.join(prefix, ["hubs", "size_class"])
+                    F.explode(F.sequence(F.lit(0), F.ceil(F.log2(
+                        F.col("n_listed") + F.coalesce("n_near", F.lit(0)) + F.lit(k + 1)))
+                        .cast("int"))).alias("band")))
+    banded = ranked.withColumn("band", F.ceil(F.log2(F.col("pos"))).cast("int"))
+    far = (need.join(banded, ["hubs", "band"])
            .where(F.col("candidate") != F.col("user_id"))
            .join(listed, ["user_id", "candidate"], "left_anti")
            .join(near.select("user_id", "candidate"), ["user_id", "candidate"], "left_anti")

@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kith.functions.ranking import max_before
+from kith.functions.scalars import with_scalars
 from kith.functions.times import utc_hour_start
 from kith.operators import changes
 from kith.session import ensure_checkpoint_dir, scratch_path
@@ -108,8 +109,7 @@ def stream_follow_counts(spark: SparkSession, tables_dir: str, root: str | None
         else:
             before = spark.range(1).select(F.lit(None).cast("timestamp").alias("carried"))
         rows = batch.checkpoint(eager=True)
-        seen = max_before(rows, "received_at", "changed_at", "_in_batch").crossJoin(
-            F.broadcast(before))
+        seen = with_scalars(max_before(rows, "received_at", "changed_at", "_in_batch"), before)
         watermark = F.greatest("_in_batch", "carried") - delay_sql
         flagged = seen.withColumn("late", F.coalesce(F.col("changed_at") < watermark, F.lit(False)))
         first = (flagged.groupBy("change_id")

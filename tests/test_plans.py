@@ -3,7 +3,7 @@ operator for the top pairs, and scans that read only the columns they need."""
 
 import pytest
 
-from kith.plans import changes, graph, text_reports
+from kith.plans import changes, estimates, graph, text_reports
 
 
 def plan_text(df) -> str:
@@ -12,6 +12,7 @@ def plan_text(df) -> str:
 
 JOBS = [graph.common_friends, graph.pair_friend_details, graph.rank_by_friend_age_carry,
         graph.pair_common_friends_batch, graph.triangle_counts, graph.follower_counts,
+        graph.friend_recommendations, graph.two_hop_reach, estimates.approx_most_listed,
         changes.late_friend_changes, text_reports.read_adjacency, text_reports.read_profiles]
 
 
