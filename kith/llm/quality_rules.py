@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kith.sources.tables import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
-SYMBOLS = "#*$%&|<>"
+SYMBOL = "[#*$%&|<>]"
 WINDOW = 5
 
 #: Frequent function words of English, German, French and Spanish.
@@ -59,15 +59,15 @@ def measure(texts: DataFrame, text: str) -> DataFrame:
     df = texts.withColumns({"_words": words, "_lines": lines})
     df = df.withColumns({
         "n_words": F.size("_words").cast("long"),
-        "word_chars": F.length(F.regexp_replace(text, r"[\x20\x09-\x0D]+", "")).cast("long"),
-        "n_symbols": (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long"),
+        "word_chars": F.length(F.array_join("_words", "")).cast("long"),
+        "n_symbols": F.regexp_count(text, F.lit(SYMBOL)).cast("long"),
         "n_lines": F.size("_lines").cast("long"),
         "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
         "n_stop_words": F.size(F.filter("_words", lambda w: w.isin(stops))).cast("long"),
         "_hashes": F.transform("_words", lambda w: F.xxhash64(w))}).drop("_words", "_lines")
-    window = F.transform(F.sequence(F.lit(0), F.size("_hashes") - WINDOW),
-                         lambda i: F.xxhash64(*(F.get("_hashes", i + k) for k in range(WINDOW))))
-    df = df.withColumn("_windows", F.when(F.size("_hashes") >= WINDOW, window)).drop("_hashes")
+    windows = F.transform(F.slice("_hashes", 1, F.greatest(F.size("_hashes") - WINDOW + 1, F.lit(0))), lambda h, i: F.xxhash64(
+        h, *(F.get("_hashes", i + k) for k in range(1, WINDOW))))
+    df = df.withColumn("_windows", windows).drop("_hashes")
     repeated = F.size(F.array_distinct("_windows")) < F.size("_windows")
     df = df.withColumn("_sorted", F.when(repeated, F.array_sort(
         F.transform("_windows", lambda h, i: F.struct(h.alias("h"), i.alias("i")))))).drop("_windows")
