@@ -107,7 +107,10 @@ def apply_rules(docs: DataFrame, thresholds=THRESHOLDS) -> DataFrame:
 def keep_good(docs: DataFrame, thresholds=THRESHOLDS) -> DataFrame:
     """The rows of ``docs`` that the rules keep, with their own columns."""
     rows = docs.select(F.struct("*").alias("_row"), F.coalesce("text", F.lit("")).alias("_text"))
-    return judge(measure(rows, "_text"), thresholds).where("kept").select("_row.*")
+    # The row number keeps the optimizer from copying the counts' expressions into the
+    # filter, where they would be computed again for every word.
+    counted = measure(rows, "_text").withColumn("_number", F.monotonically_increasing_id())
+    return judge(counted, thresholds).where(F.col("kept") & (F.col("_number") >= 0)).select("_row.*")
 
 
 def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,6 +12,8 @@ from kith.sources.tables import read_table
 
 #: Most times that one document may be used.
 MAX_REPEATS = 3
+#: Decides the order of each source's documents.
+SEED = 17
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -42,12 +44,16 @@ def source_targets(sizes: DataFrame, max_repeats: int = MAX_REPEATS) -> DataFram
     return placed.withColumn("target", F.least(cap.cast("double"), F.col("weight") * F.lit(float(level)))).drop("weight")
 
 
-def mix_sources(docs: DataFrame, max_repeats: int = MAX_REPEATS, seed: int = 17) -> DataFrame:
+def _key(seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), "doc_id", "text")
+
+
+def mix_sources(docs: DataFrame, max_repeats: int = MAX_REPEATS, seed: int = SEED) -> DataFrame:
     """How much of each document the mix takes.
 
     ``docs`` has ``doc_id``, ``text`` and ``source``; other columns are ignored.
     Returns a row per input row: ``doc_id, size, source_size, target, taken,
-    source``. Sizes count words. Each source's documents queue in a shuffled order,
+    source, shuffled`` (its place in the order). Sizes count words. Each source's documents queue in a shuffled order,
     up to ``max_repeats`` times over. A place in the queue has a virtual finish
     time: the source's words so far, divided by its target. All queues are sorted
     together by that time and cut where the corpus's total number of words is
@@ -59,7 +65,7 @@ def mix_sources(docs: DataFrame, max_repeats: int = MAX_REPEATS, seed: int = 17)
     ensure_checkpoint_dir(docs.sparkSession)
     sizes = docs.select(
         "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-        F.xxhash64(F.lit(seed), "doc_id", "text").alias("shuffled")).checkpoint()
+        _key(seed).alias("shuffled")).checkpoint()
     sources = source_targets(sizes, max_repeats)
     known = sizes.join(sources, sizes.source.eqNullSafe(sources.source)).drop(sources.source)
     queued = (running_total(known, ["place", "shuffled", "doc_id"], "size", "_upto")
@@ -79,7 +85,15 @@ def mix_sources(docs: DataFrame, max_repeats: int = MAX_REPEATS, seed: int = 17)
         finish = words_by(F.lit(turn)) / F.col("target")
         taken += F.when((finish < last.finish) | ((finish == last.finish) & (F.col("place") <= last.place)), 1).otherwise(0)
     return queued.select("doc_id", "size", "source_size", "target",
-                         F.when(F.col("size") > 0, taken * F.col("size")).otherwise(0).cast("long").alias("taken"), "source")
+                         F.when(F.col("size") > 0, taken * F.col("size")).otherwise(0).cast("long").alias("taken"), "source", "shuffled")
+
+
+def mixed(docs: DataFrame, max_repeats: int = MAX_REPEATS, seed: int = SEED) -> DataFrame:
+    """The rows of ``docs`` as often as the mix takes them. Equal rows are taken equally often."""
+    times = (mix_sources(docs, max_repeats, seed).where("taken > 0").groupBy("shuffled")
+             .agg(F.max(F.col("taken") / F.col("size")).cast("int").alias("_times")))
+    return (docs.select(F.struct("*").alias("_row"), _key(seed).alias("shuffled")).join(times, "shuffled")
+            .select("_row", F.explode(F.sequence(F.lit(1), "_times"))).select("_row.*"))
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
