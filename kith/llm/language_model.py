@@ -25,6 +25,8 @@ CLASSES, TAILS = 32, 12
 FEATURES = 1 << 13
 #: Gradient steps over the class counts of the whole training corpus.
 STEPS = 10
+#: Pull of a weight towards zero: features seen less often than this say little.
+PRIOR = 10.0
 #: A word is frequent if it makes up more than one in this many words, so there are fewer of them than that.
 FREQUENT = 400_000
 ADDED = 0.1
@@ -114,36 +116,47 @@ def _log_softmax(weights: np.ndarray, history: np.ndarray) -> np.ndarray:
     return score - np.log(np.exp(score).sum(axis=1, keepdims=True))
 
 
-def _gradient(weights: np.ndarray):
-    """Arrow function: observed and expected counts of each feature and class, over one part of the contexts."""
-    def gradient(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, expected = np.zeros((2, FEATURES, CLASSES))
+def _sums(weights: np.ndarray | None):
+    """Arrow function: expected counts of each feature and class under the weights, over one part of the contexts.
+
+    Without weights, the observed counts. Only features of these contexts are returned.
+    """
+    def sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             history = batch.column("history").to_numpy().astype(np.int64)
             counts = np.stack([batch.column(f"k{c}").to_numpy() for c in range(CLASSES)], axis=1).astype(float)
-            model = np.exp(_log_softmax(weights, history)) * counts.sum(axis=1, keepdims=True)
-            for rows in _features(history).T:
-                np.add.at(seen, rows, counts)
-                np.add.at(expected, rows, model)
-        yield pa.RecordBatch.from_arrays([pa.array([seen.tobytes()]), pa.array([expected.tobytes()])], names=["seen", "expected"])
+            if weights is not None:
+                counts = np.exp(_log_softmax(weights, history)) * counts.sum(axis=1, keepdims=True)
+            features, place = np.unique(_features(history), return_inverse=True)
+            total = np.zeros((len(features), CLASSES))
+            for rows in place.reshape(len(history), -1).T:
+                np.add.at(total, rows, counts)
+            yield pa.RecordBatch.from_arrays([pa.array([features.tobytes()]), pa.array([total.astype(np.float32).tobytes()])],
+                                             names=["features", "total"])
 
-    return gradient
+    return sums
 
 
 def train_classes(counts: DataFrame, steps: int = STEPS) -> np.ndarray:
     """Weights of the class model from ``history, kind, n``, by gradient steps that Spark computes in parts.
 
-    There are at most CLASSES ** 3 contexts, whatever the corpus's size, dealt over
-    four tasks; each task returns two matrices of FEATURES x CLASSES numbers.
+    There are at most CLASSES ** 3 contexts, whatever the corpus's size. In a step each
+    sends a row of CLASSES numbers per feature at most: 30 MB in all.
     """
     table = (counts.groupBy("history").pivot("kind", list(range(CLASSES))).agg(F.sum("n")).na.fill(0)
              .toDF("history", *(f"k{c}" for c in range(CLASSES))).repartition(4, "history").checkpoint())
-    weights = np.zeros((FEATURES, CLASSES))
+
+    def gathered(weights: np.ndarray | None) -> np.ndarray:
+        out = np.zeros((FEATURES, CLASSES))
+        for features, total in table.mapInArrow(_sums(weights), "features binary, total binary").collect():
+            out[np.frombuffer(features, dtype=np.int64)] += np.frombuffer(total, dtype=np.float32).reshape(-1, CLASSES)
+        return out
+
+    weights, seen = np.zeros((FEATURES, CLASSES)), gathered(None)
     for _ in range(steps):
-        parts = table.mapInArrow(_gradient(weights), "seen binary, expected binary").collect()
-        seen, expected = (sum(np.frombuffer(p[k]) for p in parts).reshape(weights.shape) for k in (0, 1))
+        expected = gathered(weights)
         # Scaled by the counts themselves, so that rare and frequent features move alike.
-        weights += 2 / len(_TEMPLATES) * (seen - expected) / (np.maximum(seen, expected) + 1)
+        weights += 2 / len(_TEMPLATES) * (seen - expected - PRIOR * weights) / (np.maximum(seen, expected) + PRIOR)
     return weights
 
 

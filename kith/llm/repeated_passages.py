@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kith.llm.words import Words, _powers, mix, signed, slices
+from kith.session import ensure_checkpoint_dir
 from kith.sources.tables import read_table
 
 #: A run of sentences ends with the sentence that brings it to this many words.
@@ -109,7 +110,10 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     runs = keyed.select("_id", "_text", "text").mapInArrow(_find_runs, "run bigint, _id bigint, _text bigint, word int")
     # One row per repeated run; its first place is a minimum, so each task sends one row a run.
     place = F.struct(F.col("_id").isNull().alias("no_id"), "_id", "_text", "word")
-    seen = runs.groupBy("run").agg(F.count("*").alias("n"), F.min(place).alias("first")).where("n > 1").select("run", "first")
+    # Stored before the join, so that adaptive execution can split a frequent run's rows.
+    ensure_checkpoint_dir(docs.sparkSession)
+    seen = (runs.groupBy("run").agg(F.count("*").alias("n"), F.min(place).alias("first")).where("n > 1")
+            .select("run", "first").checkpoint())
     repeats = (runs.join(seen, "run").where(place != F.col("first"))
                .groupBy("_id", "_text").agg(F.array_sort(F.collect_set("word")).alias("repeats")))
     found = keyed.join(repeats, keyed._id.eqNullSafe(repeats._id) & (keyed._text == repeats._text), "left")
