@@ -9,6 +9,8 @@ from collections import Counter
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kith.llm.quality_rules import STOP_WORDS
+
 #: Notices by which files and licence texts name a licence.
 TEMPLATES = (
     ("MIT", "Released under the MIT License."),
@@ -44,13 +46,14 @@ def _weights(templates) -> tuple[list[tuple[int, str, str, float]], dict[str, fl
 def _key_terms(rows, cosine: float) -> list[str]:
     """Terms of which a line has at least one if it reaches ``cosine`` with any notice.
 
-    Without its heaviest terms a notice's vector is shorter than ``cosine``, and so
+    Without these terms a notice's vector is shorter than ``cosine``, and so
     is what a line can share with it.
     """
     keys = set()
     for k in {r[0] for r in rows}:
         rest = 1.0
-        for weight, term in sorted(((r[3], r[2]) for r in rows if r[0] == k), reverse=True):
+        # Any such set will do, so words that are rare in texts come first.
+        for _, weight, _, term in sorted(((r[2] not in STOP_WORDS, r[3], len(r[2]), r[2]) for r in rows if r[0] == k), reverse=True):
             if rest < cosine ** 2:
                 break
             keys.add(term)
