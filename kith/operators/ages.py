@@ -167,7 +167,7 @@ def text_keyed_age_report(entries: DataFrame, keyed: DataFrame,
     """
     from kith.sources.text import parse_birth_date
 
-    prof = (keyed.where(F.col("key").rlike(r"^[0-9]+$"))
+    prof = (keyed.where(F.col("key").rlike(r"^[0-9]+\z"))
             .select("key", F.col("key").try_cast("bigint").alias("user_id"),
                     "first_name", "address", "city", "state",
                     completed_years(parse_birth_date(F.col("birth_text")), as_of).alias("age"))
@@ -182,7 +182,11 @@ def text_keyed_age_report(entries: DataFrame, keyed: DataFrame,
                                              F.lit(0)).alias("c")))
     means = carried.groupBy("user_id").agg(F.avg("c").alias("_avg"))
     both = F.col("_avg").isNotNull() & F.col("_has_profile")
-    joined = (means.join(prof.drop("key").withColumn("_has_profile", F.lit(True)), "user_id", "full")
+    # keys such as 7 and 007 name one user; the shortest gives the user's own row
+    own = (prof.groupBy("user_id").agg(F.min_by(F.struct("first_name", "address", "city", "state", "age"),
+                                                F.struct(F.length("key"), "key")).alias("p"))
+           .select("user_id", "p.*"))
+    joined = (means.join(own.withColumn("_has_profile", F.lit(True)), "user_id", "full")
               .withColumn("_has_profile", F.coalesce("_has_profile", F.lit(False))))
     return joined.select(
         "user_id",

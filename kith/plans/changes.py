@@ -18,7 +18,7 @@ from kith.operators.edges import adjacency
 from kith.operators.intersect import HUB_DEGREE, pair_intersections
 from kith.session import scratch_path
 from kith.sources import tables
-from kith.sources.committed import read_committed, write_once
+from kith.sources.committed import read_committed, stored, write_once
 
 #: Default moment for the list-as-of job.
 DEFAULT_AS_OF_TIME = dt.datetime(2026, 3, 15, 0, 0, 0, tzinfo=dt.timezone.utc)
@@ -50,12 +50,12 @@ def apply_friend_changes(spark: SparkSession, tables_dir: str,
                          root: str | None = None) -> DataFrame:
     """Merge the change log into the snapshot and store the merged table.
 
-    Re-running reuses the committed table, so applying the same log twice
-    leaves the table unchanged.
+    Re-running with the same log and snapshot reuses the committed table. With
+    new changes, a new version is stored beside it and returned.
     """
     out = _root(spark, root, "apply_friend_changes")
-    write_once(merged_lists(spark, tables_dir), f"{out}/friend_lists")
-    return read_committed(spark, f"{out}/friend_lists")
+    return stored(merged_lists(spark, tables_dir), f"{out}/friend_lists",
+                  tables.friend_lists(spark, tables_dir), tables.friend_changes(spark, tables_dir))
 
 
 def friend_lists_as_of(spark: SparkSession, tables_dir: str,
@@ -71,16 +71,16 @@ def incremental_common_friends(spark: SparkSession, tables_dir: str, root: str |
     its reciprocity depend only on its two lists, so rows whose users did
     not change are kept as stored and only pairs touching a changed user are
     recomputed over the merged lists; the updated table is stored beside it.
+    The merged lists are stored too, as several steps read them. New changes
+    give new versions of both; the snapshot's pairs are computed once.
     """
     out = _root(spark, root, "incremental_common_friends")
     snapshot = tables.friend_lists(spark, tables_dir)
     log = tables.friend_changes(spark, tables_dir)
-    write_once(common.common_friends(snapshot, hub_degree), f"{out}/pairs_snapshot")
-    stored = read_committed(spark, f"{out}/pairs_snapshot")
-    updated = _updated_pairs(stored, changes.apply_friend_changes(snapshot, log),
-                             changes.changed_users(log), hub_degree)
-    write_once(updated, f"{out}/pairs_updated")
-    return read_committed(spark, f"{out}/pairs_updated")
+    before = stored(common.common_friends(snapshot, hub_degree), f"{out}/pairs_snapshot", snapshot)
+    merged = stored(changes.apply_friend_changes(snapshot, log), f"{out}/merged_lists", snapshot, log)
+    updated = _updated_pairs(before, merged, changes.changed_users(log), hub_degree)
+    return stored(updated, f"{out}/pairs_updated", snapshot, log)
 
 
 def _touching_pairs(merged: DataFrame, touched: DataFrame) -> tuple[DataFrame, DataFrame]:

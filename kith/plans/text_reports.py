@@ -19,7 +19,7 @@ from kith.operators.intersect import HUB_DEGREE
 from kith.plans import graph
 from kith.session import ensure_checkpoint_dir, scratch_path
 from kith.sources import reports, tables, text
-from kith.sources.committed import read_committed, write_once
+from kith.sources.committed import stored
 
 #: Default lookup pair of the text upload: its first celebrity account, and
 #: the first user after the upload's celebrity range.
@@ -275,21 +275,19 @@ def ingest_friend_lists(spark: SparkSession, tables_dir: str,
                         target: str | None = None) -> DataFrame:
     """Load a friend-list upload into ``<target>/friend_lists`` with a quarantine.
 
-    Safe to re-run: each folder is committed once (see
+    Safe to re-run: each folder is committed once for an upload (see
     :mod:`kith.sources.committed`), so a second run or a run after a stop
-    returns the same table.
+    returns the same table. Another upload gives a new version of it.
     """
     root = _out(spark, target, "ingest_friend_lists")
     lines = _lines(spark, tables_dir)
-    write_once(text.quarantine_adjacency_lines(lines), f"{root}/quarantine")
-    write_once(text.read_adjacency(lines), f"{root}/friend_lists")
-    return read_committed(spark, f"{root}/friend_lists")
+    stored(text.quarantine_adjacency_lines(lines), f"{root}/quarantine", lines)
+    return stored(text.read_adjacency(lines), f"{root}/friend_lists", lines)
 
 
 def ingest_profiles(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Load a profile upload into ``<target>/profiles`` with a quarantine; re-runnable."""
     root = _out(spark, target, "ingest_profiles")
     lines = _profile_lines(spark, tables_dir)
-    write_once(text.quarantine_profile_lines(lines), f"{root}/quarantine")
-    write_once(text.read_profiles(lines), f"{root}/profiles")
-    return read_committed(spark, f"{root}/profiles")
+    stored(text.quarantine_profile_lines(lines), f"{root}/quarantine", lines)
+    return stored(text.read_profiles(lines), f"{root}/profiles", lines)

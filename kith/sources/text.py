@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 
 from kith.functions.lists import empty_ids
 
-DIGITS = r"^[0-9]+$"
-DIGIT_LIST = r"^[0-9]+(,[0-9]+)*$"
+#: An id of at most 18 digits, which always fits a BIGINT. ``\z`` is the text's very end;
+#: ``$`` would also match before a last line break.
+DIGITS = r"^0*[0-9]{1,18}\z"
+DIGIT_LIST = r"^0*[0-9]{1,18}(,0*[0-9]{1,18})*\z"
 #: month/day/year with one- or two-digit month and day and a four-digit year
-BIRTH_DATE_TEXT = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+BIRTH_DATE_TEXT = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 BIRTH_DATE_FORMAT = "M/d/yyyy"
 
 PROFILE_FIELDS = ["user_id", "first_name", "last_name", "address", "city", "state",
@@ -28,12 +30,12 @@ PROFILE_FIELDS = ["user_id", "first_name", "last_name", "address", "city", "stat
 
 def drop_carriage_return(line: Column) -> Column:
     """The line without one trailing carriage return."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def drop_trailing(text: Column, sep: str) -> Column:
     """``text`` without trailing separators (trailing empty fields)."""
-    return F.regexp_replace(text, f"{sep}+$", "")
+    return F.regexp_replace(text, rf"{sep}+\z", "")
 
 
 def parse_id_list(text: Column) -> Column:
@@ -102,7 +104,8 @@ def sanitize_lists(lines: DataFrame) -> DataFrame:
 
     Every character but digits and commas is removed from the list, empty
     pieces are dropped and the rest read as numbers, so `` 12``, ``12x``,
-    ``-12`` and ``012`` all give 12. One row per such line.
+    ``-12`` and ``012`` all give 12. Numbers too large for an id are dropped.
+    One row per such line.
     """
     fields = F.split(F.col("line"), "\t", -1)
     first = F.get(fields, 0)
@@ -110,7 +113,7 @@ def sanitize_lists(lines: DataFrame) -> DataFrame:
     pieces = F.filter(F.split(scrubbed, ","), lambda x: x != "")
     return (lines.where((F.size(fields) == 2) & first.rlike(DIGITS))
             .select("line_id", first.cast("bigint").alias("user_id"),
-                    F.transform(pieces, lambda x: x.cast("bigint")).alias("friends")))
+                    F.filter(F.transform(pieces, lambda x: x.try_cast("bigint")), lambda x: x.isNotNull()).alias("friends")))
 
 
 def scrubbed_lists(lines: DataFrame) -> DataFrame:

@@ -34,7 +34,7 @@ from kith.functions.times import utc_hour_start
 from kith.operators import changes
 from kith.session import ensure_checkpoint_dir, scratch_path
 from kith.sources import tables
-from kith.sources.committed import committed_children, read_committed, write_once
+from kith.sources.committed import committed_children, stored, write_once
 
 CHANGE_SCHEMA = ("change_id bigint, user_id bigint, friend_id bigint, action string, "
                  "changed_at timestamp, received_at timestamp, device string")
@@ -84,8 +84,8 @@ def stream_friend_lists(spark: SparkSession, tables_dir: str, root: str | None =
     else:
         merged = lists.select("user_id", F.coalesce("friends", F.array().cast("array<bigint>"))
                               .alias("friends"))
-    write_once(merged, f"{out}/friend_lists")
-    return read_committed(spark, f"{out}/friend_lists")
+    # a version for each set of processed batches, so that new changes show
+    return stored(merged, f"{out}/friend_lists", lists, *parts)
 
 
 def stream_follow_counts(spark: SparkSession, tables_dir: str, root: str | None = None,

@@ -137,3 +137,12 @@ def test_write_refuses_existing_folder(spark, tmp_path):
         reports.write_report(pairs, target, "pairs")
     back = reports.parse_pairs(reports.read_lines(spark, target)).collect()
     assert [(r.user_a, r.user_b, list(r.common), r.n_common) for r in back] == [(1, 2, [3], 1)]
+
+
+def test_ids_and_line_ends_are_read_strictly(spark):
+    """One carriage return is dropped, not two; an id too large for a BIGINT stops nothing."""
+    rows = ["5\t6,7\r", "8\t9\r\r", "10\t99999999999999999999,11", "99999999999999999999\t1"]
+    lines = spark.createDataFrame([(k, "f", t) for k, t in enumerate(rows)], "line_id bigint, file_name string, line string")
+    assert [r.user_id for r in text.read_adjacency(lines).collect()] == [5]
+    assert text.quarantine_adjacency_lines(lines).count() == 3
+    assert {r.user_id: r.friends for r in text.sanitize_lists(lines).collect()} == {5: [6, 7], 8: [9], 10: [11]}
