@@ -11,10 +11,11 @@ matching ``quarantine_*`` function, so that it can be fixed and re-sent.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kith.functions.lists import empty_ids
+from kith.functions.ranking import global_rank
 
 #: An id of at most 18 digits, which always fits a BIGINT. ``\z`` is the text's very end;
 #: ``$`` would also match before a last line break.
@@ -28,6 +29,18 @@ PROFILE_FIELDS = ["user_id", "first_name", "last_name", "address", "city", "stat
                   "zip", "country", "login", "birth_date"]
 
 
+def load_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``line_id, file_name, line`` of the text files at ``path``, for the readers below.
+
+    ``line_id`` counts from 1 through the files in name order, and through each in its own order.
+    """
+    lines = spark.read.text(path).select(
+        F.col("value").alias("line"), F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_block"), F.monotonically_increasing_id().alias("_row"))
+    return (global_rank(lines, [F.col("_path"), F.col("_block"), F.col("_row")], "line_id")
+            .select("line_id", "file_name", "line"))
+
+
 def drop_carriage_return(line: Column) -> Column:
     """The line without one trailing carriage return."""
     return F.regexp_replace(line, r"\r\z", "")

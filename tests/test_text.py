@@ -146,3 +146,18 @@ def test_ids_and_line_ends_are_read_strictly(spark):
     assert [r.user_id for r in text.read_adjacency(lines).collect()] == [5]
     assert text.quarantine_adjacency_lines(lines).count() == 3
     assert {r.user_id: r.friends for r in text.sanitize_lists(lines).collect()} == {5: [6, 7], 8: [9], 10: [11]}
+
+
+def test_text_files_load_in_order(spark, tmp_path):
+    expected = []
+    for name in ("b.txt", "a.txt", "c.txt"):
+        (tmp_path / name).write_text("".join(f"{k}\t{k + 1}\n" for k in range(5 if name == "a.txt" else 2000)))
+    for name in ("a.txt", "b.txt", "c.txt"):
+        expected += [(name, line) for line in (tmp_path / name).read_text().splitlines()]
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")  # several blocks a file
+    try:
+        found = text.load_lines(spark, str(tmp_path)).orderBy("line_id").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert [r.line_id for r in found] == list(range(1, len(expected) + 1))
+    assert [(r.file_name, r.line) for r in found] == expected
