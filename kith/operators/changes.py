@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kith.functions.lists import empty_ids, or_empty
@@ -31,17 +31,25 @@ LATE_AFTER = dt.timedelta(hours=1)
 
 
 def dedupe_friend_changes(changes: DataFrame) -> DataFrame:
-    """One row per ``change_id`` with the earliest ``received_at`` of its copies.
+    """One row per ``change_id``: the copy that arrived first.
 
-    Copies of a change carry the same values; where a copy lost a value
-    (NULL), the value of another copy is kept.
+    A copy may have lost its ``device`` (NULL); the first one that has it gives it.
     """
+    with_device = F.when(F.col("device").isNotNull(), F.col("received_at"))
     return (changes.groupBy("change_id")
-            .agg(F.min("received_at").alias("received_at"),
-                 *[F.any_value(c, ignoreNulls=True).alias(c)
-                   for c in ("user_id", "friend_id", "action", "changed_at", "device")])
-            .select("change_id", "user_id", "friend_id", "action", "changed_at",
-                    "received_at", "device"))
+            .agg(F.min_by(F.struct("user_id", "friend_id", "action", "changed_at", "received_at"),
+                          "received_at").alias("c"),
+                 F.min_by("device", with_device).alias("device"))
+            .select("change_id", "c.*", "device"))
+
+
+def event_time() -> Column:
+    """When a change happened as far as the watermark is concerned.
+
+    A few changes are dated long after their own arrival; the time of arrival
+    stands in for those, so that they can't push the watermark ahead.
+    """
+    return F.least("changed_at", "received_at")
 
 
 def counted_changes(changes: DataFrame, since: dt.datetime = SNAPSHOT_TIME,
@@ -108,9 +116,9 @@ def daily_change_activity(changes: DataFrame) -> DataFrame:
 
 
 def with_watermark(changes: DataFrame, delay: dt.timedelta = LATE_AFTER) -> DataFrame:
-    """Add ``watermark`` (largest ``changed_at`` of strictly earlier arrivals,
+    """Add ``watermark`` (largest :func:`event_time` of strictly earlier arrivals,
     minus ``delay``), ``late`` and ``lateness_seconds``."""
-    seen = max_before(changes, "received_at", "changed_at", "_seen")
+    seen = max_before(changes.withColumn("_event", event_time()), "received_at", "_event", "_seen").drop("_event")
     wm = F.col("_seen") - F.expr(f"INTERVAL {int(delay.total_seconds())} SECONDS")
     late = F.coalesce(F.col("changed_at") < F.col("watermark"), F.lit(False))
     lateness = F.floor((F.unix_micros("watermark") - F.unix_micros("changed_at")) / F.lit(1_000_000))

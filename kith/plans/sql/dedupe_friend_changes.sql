@@ -1,6 +1,6 @@
--- One row per change id with its earliest arrival.
-WITH x AS (SELECT 1)
-SELECT change_id, any_value(user_id) AS user_id, any_value(friend_id) AS friend_id,
-       any_value(action) AS action, any_value(changed_at) AS changed_at,
-       min(received_at) AS received_at, any_value(device) AS device
+-- The first copy of each change to arrive, with the first device that any copy names.
+SELECT change_id, arg_min(user_id, received_at) AS user_id, arg_min(friend_id, received_at) AS friend_id,
+       arg_min(action, received_at) AS action, arg_min(changed_at, received_at) AS changed_at,
+       min(received_at) AS received_at,
+       arg_min(device, received_at) FILTER (WHERE device IS NOT NULL) AS device
 FROM friend_changes GROUP BY change_id

@@ -1,5 +1,5 @@
 -- Rows whose event time is before the one-hour watermark at arrival.
-WITH k AS (SELECT received_at, max(changed_at) AS m FROM friend_changes GROUP BY received_at),
+WITH k AS (SELECT received_at, max(least(changed_at, received_at)) AS m FROM friend_changes GROUP BY received_at),
 p AS (
   SELECT received_at, max(m) OVER (ORDER BY received_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
          - INTERVAL 1 HOUR AS wm FROM k

@@ -13,7 +13,7 @@ applied twice.
   Late rows are applied by event time, never dropped, which is why the state
   is not bounded by a watermark.
 * ``stream_follow_counts`` judges each row against the watermark at its
-  arrival: the largest ``changed_at`` of everything that arrived strictly
+  arrival: the largest event time of everything that arrived strictly
   before it, minus one hour. The running maximum is carried from batch to
   batch as a one-row table; within a batch it is a distributed prefix
   maximum. A change is counted once, by its first copy, unless that copy is
@@ -108,8 +108,8 @@ def stream_follow_counts(spark: SparkSession, tables_dir: str, root: str | None
             before = spark.read.parquet(*prior).agg(F.max("high_water").alias("carried"))
         else:
             before = spark.range(1).select(F.lit(None).cast("timestamp").alias("carried"))
-        rows = batch.checkpoint(eager=True)
-        seen = with_scalars(max_before(rows, "received_at", "changed_at", "_in_batch"), before)
+        rows = batch.withColumn("event", changes.event_time()).checkpoint(eager=True)
+        seen = with_scalars(max_before(rows, "received_at", "event", "_in_batch"), before)
         watermark = F.greatest("_in_batch", "carried") - delay_sql
         flagged = seen.withColumn("late", F.coalesce(F.col("changed_at") < watermark, F.lit(False)))
         first = (flagged.groupBy("change_id")
@@ -125,7 +125,7 @@ def stream_follow_counts(spark: SparkSession, tables_dir: str, root: str | None
                   .agg(F.sum((F.col("action") == "add").cast("long")).alias("adds"),
                        F.sum((F.col("action") == "remove").cast("long")).alias("removes")))
         write_once(rows.select("change_id").distinct(), f"{out}/seen_ids/{tag}")
-        write_once(rows.agg(F.max("changed_at").alias("high_water")), f"{out}/high_water/{tag}")
+        write_once(rows.agg(F.max("event").alias("high_water")), f"{out}/high_water/{tag}")
         write_once(counts, f"{out}/counts/{tag}")
 
     _run(stream, handle, f"{out}/checkpoint")
