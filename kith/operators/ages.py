@@ -76,15 +76,14 @@ def carry_avg_friend_age(lists: DataFrame, profiles: DataFrame,
             .agg(F.avg("carried_age").alias("avg_friend_age")))
 
 
-def rank_by_friend_age(lists: DataFrame, profiles: DataFrame,
-                       as_of: dt.date | str | None = None,
-                       missing: str = "skip") -> DataFrame:
-    """Users with a profile and a non-empty list, ranked by mean friend age.
+def friend_age_report(lists: DataFrame, profiles: DataFrame,
+                      as_of: dt.date | str | None = None,
+                      missing: str = "skip") -> DataFrame:
+    """Users with a profile and a non-empty list, with their mean friend age.
 
     ``missing="skip"`` averages the friends whose age is known (NULL when
     none is); ``missing="carry"`` lets an unknown friend repeat the previous
-    known age of the list, or 0. Rank 1 is the highest mean; NULL means
-    rank last and ties go to the smaller id.
+    known age of the list, or 0.
     """
     if missing == "skip":
         means = avg_friend_age(lists, profiles, as_of).select("user_id", "avg_friend_age")
@@ -95,15 +94,23 @@ def rank_by_friend_age(lists: DataFrame, profiles: DataFrame,
     own = profiles.select("user_id", "first_name",
                           completed_years(F.col("birth_date"), as_of).alias("age"),
                           "address", "city", "state")
-    report = means.join(own, "user_id")
+    return means.join(own, "user_id")
+
+
+def rank_by_friend_age(lists: DataFrame, profiles: DataFrame,
+                       as_of: dt.date | str | None = None,
+                       missing: str = "skip") -> DataFrame:
+    """:func:`friend_age_report` with ranks: 1 is the highest mean, users without
+    one come last, and ties go to the smaller id."""
+    report = friend_age_report(lists, profiles, as_of, missing)
     ranked = global_rank(report, [F.col("avg_friend_age").desc_nulls_last(),
                                   F.col("user_id").asc()])
     return ranked.select(*RANK_COLUMNS)
 
 
-def age_homophily(ranking: DataFrame) -> DataFrame:
+def age_homophily(report: DataFrame) -> DataFrame:
     """Per ten-year band of the user's own age, the mean of mean friend ages."""
-    rows = ranking.where(F.col("age").isNotNull() & F.col("avg_friend_age").isNotNull())
+    rows = report.where(F.col("age").isNotNull() & F.col("avg_friend_age").isNotNull())
     band = (F.floor(F.col("age") / 10) * 10).cast("int")
     return (rows.groupBy(band.alias("band"))
             .agg(F.count(F.lit(1)).alias("users"),

@@ -44,16 +44,17 @@ def common_friends(lists: DataFrame, hub_degree: int = HUB_DEGREE) -> DataFrame:
 def _hub_partner_walk(adj: DataFrame, hub_degree: int) -> DataFrame:
     """``user_a, user_b, long_id, friend_id`` for every reciprocal hub pair.
 
-    The partner's list is walked (it is the shorter side unless both are
-    hubs); a pair of two hubs is emitted once, from its smaller id.
+    The shorter list is walked, also between two hubs (equal lengths: that of
+    the larger id), so the longest lists are never copied.
     """
     hubs = adj.where(F.col("degree") > F.lit(hub_degree)).select(
-        F.col("user_id").alias("hub"), F.explode("nbrs").alias("partner"))
+        F.col("user_id").alias("hub"), F.col("degree").alias("h_degree"), F.explode("nbrs").alias("partner"))
     partners = adj.select(F.col("user_id").alias("partner"), F.col("nbrs").alias("p_nbrs"),
                           F.col("degree").alias("p_degree"))
     mutual = (hubs.join(partners, "partner")
-              .where(F.array_contains("p_nbrs", F.col("hub")))
-              .where((F.col("p_degree") <= F.lit(hub_degree)) | (F.col("hub") < F.col("partner"))))
+              .where((F.col("p_degree") < F.col("h_degree"))
+                     | ((F.col("p_degree") == F.col("h_degree")) & (F.col("hub") < F.col("partner"))))
+              .where(F.array_contains("p_nbrs", F.col("hub"))))
     return (mutual.select(F.least("hub", "partner").alias("user_a"),
                           F.greatest("hub", "partner").alias("user_b"),
                           F.col("hub").alias("long_id"), F.explode("p_nbrs").alias("friend_id"))

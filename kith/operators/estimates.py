@@ -61,10 +61,15 @@ def approx_friend_age_quantiles(ranking: DataFrame) -> DataFrame:
 
 
 def approx_daily_new_followers(changes: DataFrame) -> DataFrame:
-    """``friend_id, day, est_adders``: approximate distinct adders per listed user and day."""
+    """``friend_id, day, est_adders``: distinct adders per listed user and day.
+
+    Nearly all groups have a few adders, so ids take far less room than a sketch for
+    each group would; the count is exact. Adders of a celebrity are made distinct by
+    many tasks before they are counted.
+    """
     return (changes.where(F.col("action") == "add")
             .groupBy("friend_id", utc_day(F.col("changed_at")).alias("day"))
-            .agg(F.approx_count_distinct("user_id", 0.01).alias("est_adders")))
+            .agg(F.count_distinct("user_id").alias("est_adders")))
 
 
 def approx_most_listed(lists: DataFrame, share: float = 0.01) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kith.functions.lists import has_entries
-from kith.operators import ages, changes, common
+from kith.operators import ages, changes, common, history, purge
 from kith.operators.edges import adjacency
 from kith.operators.intersect import HUB_DEGREE, pair_intersections
 from kith.session import scratch_path
@@ -191,3 +191,42 @@ def nightly_graph_refresh(spark: SparkSession, tables_dir: str, root: str | None
             .select(F.lit(name).alias("table_name"), "rows")
         counts = part if counts is None else counts.unionByName(part)
     return counts
+
+
+def friendship_history(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Store from when to when each user listed each friend, and return it.
+
+    New changes give a new version of the table; unchanged input finds the old one.
+    """
+    out = _root(spark, root, "friendship_history")
+    lists, log = tables.friend_lists(spark, tables_dir), tables.friend_changes(spark, tables_dir)
+    return stored(history.friendship_history(lists, log), f"{out}/history", lists, log)
+
+
+def lookup_conversions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether lookups of two unlinked users lead to one adding the other."""
+    return history.lookup_conversions(tables.pair_requests(spark, tables_dir), tables.friend_lists(spark, tables_dir),
+                                      tables.friend_changes(spark, tables_dir))
+
+
+def purge_deleted_accounts(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Store lists, change log and lookup log without accounts that have neither list nor profile.
+
+    Returns ``table_name, rows, removed`` for the three tables under ``root``:
+    rows written, and list entries or log rows removed.
+    """
+    out = _root(spark, root, "purge_deleted_accounts")
+    lists, log = tables.friend_lists(spark, tables_dir), tables.friend_changes(spark, tables_dir)
+    requests, profiles = tables.pair_requests(spark, tables_dir), tables.profiles(spark, tables_dir, ["user_id"])
+    existing = purge.existing_accounts(lists, profiles)
+    purged = stored(purge.purge_lists(lists, existing), f"{out}/friend_lists", lists, profiles)
+    entries = F.coalesce(F.sum(F.size("friends")), F.lit(0)).alias("entries")
+    report = purged.agg(F.count(F.lit(1)).alias("rows"), entries).select(
+        F.lit(tables.FRIEND_LISTS).alias("table_name"), "rows",
+        (F.lit(lists.agg(entries).first().entries) - F.col("entries")).alias("removed"))
+    for name, rows, columns in ((tables.FRIEND_CHANGES, log, ("user_id", "friend_id")),
+                                (tables.PAIR_REQUESTS, requests, ("user_a", "user_b"))):
+        kept = stored(purge.purge_rows(rows, existing, *columns).select(rows.columns), f"{out}/{name}", rows, lists, profiles)
+        report = report.unionByName(kept.agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(name).alias("table_name"), "rows", (F.lit(rows.count()) - F.col("rows")).alias("removed")))
+    return report

@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kith.operators import ages, common, edges
+from kith.operators import ages, circles, common, edges, history
 from kith.operators.intersect import HUB_DEGREE
 from kith.sources import tables
 
@@ -167,7 +167,8 @@ def rank_by_friend_age_carry(spark: SparkSession, tables_dir: str,
 
 
 def age_homophily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ages.age_homophily(rank_by_friend_age(spark, tables_dir))
+    return ages.age_homophily(ages.friend_age_report(tables.friend_lists(spark, tables_dir),
+                                                     tables.profiles(spark, tables_dir)))
 
 
 def infer_missing_age(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -238,3 +239,29 @@ def connected_components(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
     from kith.operators import iterative
     return iterative.pagerank(tables.friend_lists(spark, tables_dir))
+
+
+def pair_requests_by_user(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often lookups name each user and find a shared friend, to size caches for hot users."""
+    return history.requests_by_user(tables.pair_requests(spark, tables_dir), tables.friend_lists(spark, tables_dir))
+
+
+def degrees_of_separation(spark: SparkSession, tables_dir: str, source: int = DEFAULT_PAIR_USER) -> DataFrame:
+    """How many friendships lie between ``source`` and everyone they can reach, and through whom."""
+    return circles.degrees_of_separation(tables.friend_lists(spark, tables_dir), source)
+
+
+def core_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How tightly knit a circle each user belongs to."""
+    return circles.core_numbers(tables.friend_lists(spark, tables_dir))
+
+
+def widest_joint_audience(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Accounts for a campaign that together reach as many users as possible."""
+    return circles.widest_joint_audience(tables.friend_lists(spark, tables_dir), k)
+
+
+def state_connectedness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How strongly friendships connect each two states."""
+    return circles.state_connectedness(tables.friend_lists(spark, tables_dir),
+                                       tables.profiles(spark, tables_dir, ["user_id", "state"]))

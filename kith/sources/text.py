@@ -11,11 +11,14 @@ matching ``quarantine_*`` function, so that it can be fixed and re-sent.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kith.functions.lists import empty_ids
 from kith.functions.ranking import global_rank
+from kith.sources.committed import filesystem
 
 #: An id of at most 18 digits, which always fits a BIGINT. ``\z`` is the text's very end;
 #: ``$`` would also match before a last line break.
@@ -41,6 +44,35 @@ def load_lines(spark: SparkSession, path: str) -> DataFrame:
             .select("line_id", "file_name", "line"))
 
 
+def load_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """``file_name, line_number, line`` for every line of the text files in and below ``folder``.
+
+    ``file_name`` is the path relative to ``folder``; ``line_number`` counts from 1 in
+    each file. Lines end at a line feed, a carriage return or both. A file may be
+    larger than a task can hold: all lines are numbered in one distributed order,
+    from which each file takes the number of its first line.
+    """
+    fs, path = filesystem(spark, folder)
+    root = fs.makeQualified(path).toUri().getPath().rstrip("/")
+    # Spark escapes paths as URIs, in which a plus sign stands for itself
+    full = F.url_decode(F.replace(F.regexp_replace("_metadata.file_path", "^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", ""),
+                                  F.lit("+"), F.lit("%2B")))
+    lines = (spark.read.option("recursiveFileLookup", "true").text(folder)
+             .select(F.col("value").alias("line"), F.substring(full, len(root) + 2, 1 << 30).alias("file_name"),
+                     F.col("_metadata.file_block_start").alias("_block"), F.monotonically_increasing_id().alias("_row")))
+    placed = global_rank(lines, [F.col("file_name"), F.col("_block"), F.col("_row")], "_place")
+    first = placed.groupBy("file_name").agg(F.min("_place").alias("_first"))
+    return (placed.join(first, "file_name")
+            .select("file_name", (F.col("_place") - F.col("_first") + 1).alias("line_number"), "line"))
+
+
+def load_uploads(spark: SparkSession, **folders: str) -> DataFrame:
+    """:func:`load_folder` of several folders, with the name of each as ``source``."""
+    parts = [load_folder(spark, folder).select(F.lit(source).alias("source"), "file_name", "line_number", "line")
+             for source, folder in folders.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def drop_carriage_return(line: Column) -> Column:
     """The line without one trailing carriage return."""
     return F.regexp_replace(line, r"\r\z", "")

@@ -161,3 +161,13 @@ def test_text_files_load_in_order(spark, tmp_path):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert [r.line_id for r in found] == list(range(1, len(expected) + 1))
     assert [(r.file_name, r.line) for r in found] == expected
+
+
+def test_folder_keeps_relative_names_and_line_numbers(spark, tmp_path):
+    (tmp_path / "a b").mkdir()
+    (tmp_path / "a b" / "x+1%.txt").write_bytes("one\n\nthree\r\nfoür\rfive".encode())
+    (tmp_path / "y.txt").write_bytes(b"1\t2,3\n")
+    (tmp_path / "empty.txt").write_bytes(b"")
+    found = text.load_folder(spark, str(tmp_path)).orderBy("file_name", "line_number").collect()
+    lines = ["one", "", "three", "foür", "five"]
+    assert [tuple(r) for r in found] == [("a b/x+1%.txt", i, line) for i, line in enumerate(lines, 1)] + [("y.txt", 1, "1\t2,3")]
