@@ -5,16 +5,15 @@
   list costs one small sketch per lister instead of its full length.
 * Quantiles and distinct counts use Spark's approximate aggregates, which
   combine per task before the exchange.
-* Similar users come from MinHash band buckets. A bucket can be huge (every
-  user who lists only the same celebrity), so candidates are never all pairs
-  of a bucket: buckets are split by hash into chunks of bounded expected
-  size, and each user is paired with the next few users of its chunk.
-  Candidate pairs are then scored exactly.
+* Similar users come from MinHash band buckets. Equal lists (every user who
+  lists only the same celebrity) are compared once, and a large bucket is split
+  by further MinHash rows, so close lists stay together. Pairs that share a
+  bucket are scored exactly.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kith.functions.lists import distinct_ids
@@ -22,6 +21,7 @@ from kith.functions.scalars import with_scalars
 from kith.functions.times import utc_day
 from kith.operators.edges import adjacency, undirected_edges
 from kith.operators.intersect import HUB_DEGREE, pair_intersections
+from kith.session import ensure_checkpoint_dir
 
 #: HyperLogLog precision (2^12 registers, about 1.6% standard error)
 HLL_LG_K = 12
@@ -32,8 +32,10 @@ AGE_QUANTILES = [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
 def approx_two_hop_reach(lists: DataFrame) -> DataFrame:
     """``user_id, est_two_hop`` for each row with a non-empty list."""
     owned = lists.where(F.size("friends") > 0).select("user_id", distinct_ids(F.col("friends")).alias("ids"))
+    ensure_checkpoint_dir(lists.sparkSession)
+    # stored, so that the join below can split the many listers of a celebrity
     sketches = (owned.select("user_id", F.explode("ids").alias("x"))
-                .groupBy("user_id").agg(F.hll_sketch_agg("x", HLL_LG_K).alias("sk")))
+                .groupBy("user_id").agg(F.hll_sketch_agg("x", HLL_LG_K).alias("sk")).checkpoint())
     own = (owned.select("user_id", F.explode(F.array_remove("ids", F.col("user_id"))).alias("x"))
            .groupBy("user_id").agg(F.hll_sketch_agg("x", HLL_LG_K).alias("sk")))
     steps = (owned.select("user_id", F.explode(F.array_remove("ids", F.col("user_id"))).alias("w"))
@@ -92,62 +94,70 @@ def approx_common_friend_counts(overlap: DataFrame) -> DataFrame:
     return overlap.select("user_a", "user_b", F.col("n_common").cast("double").alias("est_common"))
 
 
-def _seeded_hash(seed: int):
-    """A one-argument lambda hashing an id with ``seed`` (``transform`` reads a
-    two-argument lambda as element and index, so the seed is bound here)."""
-    def h(x):
-        return F.xxhash64(F.lit(seed), x)
-    return h
+def _min_hash(band: Column, row: int) -> Column:
+    """The least hash of ``nbrs`` under the hash function of a band's ``row``."""
+    return F.array_min(F.transform("nbrs", lambda x: F.xxhash64(band, F.lit(row), x)))
 
 
-def approx_similar_users(lists: DataFrame, k: int = 10, bands: int = 16, rows_per_band: int = 1,
-                         chunk_size: int = 64, neighbours: int = 10,
-                         hub_degree: int = HUB_DEGREE) -> DataFrame:
+def _close_pairs(lists: DataFrame, bands: int, bucket: int, max_rows: int) -> DataFrame:
+    """``user_a, user_b``: pairs of ``lists`` (``user_id, nbrs``) that share a bucket in some band.
+
+    A bucket of up to ``bucket`` users is compared in full. A larger one is split by
+    a further MinHash row, which keeps close lists together. After ``max_rows`` rows
+    only lists that are nearly equal still share a bucket, and it is compared too.
+    """
+    nothing = F.lit(0).cast("bigint")
+    members = lists.select("user_id", "nbrs", F.explode(F.sequence(F.lit(1), F.lit(bands))).alias("band"), nothing.alias("key"))
+    pairs = None
+    for row in range(max_rows):
+        placed = members.select("user_id", "band", F.xxhash64("key", _min_hash(F.col("band"), row)).alias("key")).checkpoint()
+        sizes = placed.groupBy("band", "key").agg(F.count(F.lit(1)).alias("size")).where("size > 1").checkpoint()
+        last = row == max_rows - 1
+        ready = sizes if last else sizes.where(F.col("size") <= bucket)
+        here = placed.join(ready, ["band", "key"]).select("band", "key", "user_id")
+        met = (here.withColumnRenamed("user_id", "user_a").join(here.withColumnRenamed("user_id", "user_b"), ["band", "key"])
+               .where("user_a < user_b").select("user_a", "user_b").distinct())
+        pairs = met if pairs is None else pairs.unionByName(met)
+        large = sizes.where(F.col("size") > bucket)
+        if last or large.isEmpty():
+            break
+        members = placed.join(large.drop("size"), ["band", "key"]).join(lists, "user_id")
+    return pairs.distinct()
+
+
+def _first(df: DataFrame, k: int, key: str, *order: Column | str) -> DataFrame:
+    """The first ``k`` rows of each ``key``. Each task keeps its own first ``k`` before the shuffle."""
+    ranked = df.withColumn("_n", F.row_number().over(Window.partitionBy(key).orderBy(*order)))
+    return ranked.where(F.col("_n") <= k).drop("_n")
+
+
+def approx_similar_users(lists: DataFrame, k: int = 10, bands: int = 16, bucket: int = 100,
+                         max_rows: int = 12, hub_degree: int = HUB_DEGREE) -> DataFrame:
     """``user_id, rank, similar_user, jaccard``: up to ``k`` similar lists per user.
 
-    Similarity is the Jaccard index of the two sets of linked ids. Users
-    whose MinHash signatures agree on a whole band share a bucket; within a
-    bucket's hash chunk each user is paired with its next ``neighbours``
-    users, and candidate pairs are scored exactly.
+    Similarity is the Jaccard index of the two sets of linked ids. Users with equal
+    lists form one group, which is compared once, through its least user. Groups that
+    share a MinHash bucket (see :func:`_close_pairs`) are scored exactly. A group's
+    answer is its own users and those of the closest groups, ``k + 1`` in all, as a
+    user is left out of their own answer.
     """
-    adj = adjacency(lists).where(F.col("degree") > 0)
-    seeds = range(bands * rows_per_band)
-    sig = adj.select("user_id", *[
-        F.array_min(F.transform("nbrs", _seeded_hash(s))).alias(f"h{s}") for s in seeds])
-    band_keys = F.array(*[
-        F.struct(F.lit(b).alias("band"),
-                 F.xxhash64(*[F.col(f"h{b * rows_per_band + r}") for r in range(rows_per_band)])
-                 .alias("bucket"))
-        for b in range(bands)])
-    members = (sig.select("user_id", F.explode(band_keys).alias("k"))
-               .select("user_id", "k.band", "k.bucket"))
-    sizes = members.groupBy("band", "bucket").agg(F.count(F.lit(1)).alias("size"))
-    chunks = F.greatest(F.lit(1), F.ceil(F.col("size") / F.lit(chunk_size)))
-    placed = (members.join(sizes, ["band", "bucket"])
-              .withColumn("order", F.xxhash64("user_id", "band"))
-              .withColumn("chunk", F.pmod(F.col("order"), chunks)))
-    w = Window.partitionBy("band", "bucket", "chunk").orderBy("order", "user_id")
-    cands = placed.select("user_id", *[F.lead("user_id", i).over(w).alias(f"n{i}")
-                                       for i in range(1, neighbours + 1)])
-    pairs = (cands.select("user_id", F.explode(F.array(*[F.col(f"n{i}") for i in range(1, neighbours + 1)]))
-                          .alias("other"))
-             .where(F.col("other").isNotNull())
-             .select(F.least("user_id", "other").alias("user_a"),
-                     F.greatest("user_id", "other").alias("user_b"))
-             .distinct())
-    deg = adj.select("user_id", "degree")
-    pairs = (pairs.join(deg.toDF("user_a", "degree_a"), "user_a")
-             .join(deg.toDF("user_b", "degree_b"), "user_b"))
-    shared = pair_intersections(pairs, adj, exclude_endpoints=False, keep_empty=True,
-                                hub_degree=hub_degree)
-    scored = (pairs.join(shared, ["user_a", "user_b"])
-              .select("user_a", "user_b",
-                      (F.size("common") / (F.col("degree_a") + F.col("degree_b") - F.size("common")))
-                      .alias("jaccard")))
-    both = (scored.select(F.col("user_a").alias("user_id"), F.col("user_b").alias("similar_user"), "jaccard")
-            .unionByName(scored.select(F.col("user_b").alias("user_id"),
-                                       F.col("user_a").alias("similar_user"), "jaccard")))
-    order = Window.partitionBy("user_id").orderBy(F.col("jaccard").desc(), F.col("similar_user"))
-    return (both.withColumn("rank", F.row_number().over(order).cast("int"))
-            .where(F.col("rank") <= k)
-            .select("user_id", "rank", "similar_user", "jaccard"))
+    ensure_checkpoint_dir(lists.sparkSession)
+    adj = adjacency(lists).where(F.col("degree") > 0).withColumn("same", F.sha2(F.array_join(F.array_sort("nbrs"), ","), 256))
+    leads = adj.groupBy("same").agg(F.min("user_id").alias("lead"))
+    users = adj.select("user_id", "same").join(leads, "same").select("user_id", "lead").checkpoint()
+    distinct = adj.join(users.where("user_id = lead"), "user_id").select("user_id", "nbrs", "degree").checkpoint()
+    pairs = _close_pairs(distinct.select("user_id", "nbrs"), bands, bucket, max_rows).checkpoint()
+    degrees = distinct.select("user_id", "degree")
+    scored = (pair_intersections(pairs, distinct, exclude_endpoints=False, hub_degree=hub_degree)
+              .join(degrees.toDF("user_a", "degree_a"), "user_a").join(degrees.toDF("user_b", "degree_b"), "user_b")
+              .select("user_a", "user_b", (F.size("common") / (F.col("degree_a") + F.col("degree_b") - F.size("common"))).alias("jaccard")))
+    near = (scored.select(F.col("user_a").alias("lead"), F.col("user_b").alias("other"), "jaccard")
+            .unionByName(scored.select(F.col("user_b").alias("lead"), F.col("user_a").alias("other"), "jaccard")))
+    near = _first(near, k, "lead", F.col("jaccard").desc(), "other").unionByName(
+        degrees.select(F.col("user_id").alias("lead"), F.col("user_id").alias("other"), F.lit(1.0).alias("jaccard")))
+    members = _first(users, k + 1, "lead", "user_id").select(F.col("lead").alias("other"), F.col("user_id").alias("similar_user"))
+    best = (_first(near.join(members, "other"), k + 1, "lead", F.col("jaccard").desc(), "similar_user")
+            .groupBy("lead").agg(F.array_sort(F.collect_list(F.struct((-F.col("jaccard")).alias("far"), "similar_user"))).alias("best")))
+    others = F.slice(F.filter("best", lambda x: x["similar_user"] != F.col("user_id")), 1, k)
+    return (users.join(best, "lead").select("user_id", F.posexplode(others).alias("pos", "x"))
+            .select("user_id", (F.col("pos") + 1).alias("rank"), "x.similar_user", (-F.col("x.far")).alias("jaccard")))
