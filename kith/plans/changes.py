@@ -16,7 +16,7 @@ from kith.functions.lists import has_entries
 from kith.operators import ages, changes, common, history, purge
 from kith.operators.edges import adjacency
 from kith.operators.intersect import HUB_DEGREE, pair_intersections
-from kith.session import scratch_path
+from kith.session import ensure_checkpoint_dir, scratch_path
 from kith.sources import tables
 from kith.sources.committed import read_committed, stored, write_once
 
@@ -125,15 +125,10 @@ def changed_pairs(spark: SparkSession, tables_dir: str,
     """
     snapshot = tables.friend_lists(spark, tables_dir)
     log = tables.friend_changes(spark, tables_dir)
-    touched = changes.changed_users(log)
-    merged = changes.apply_friend_changes(snapshot, log)
-    t = touched.select("user_id")
-
-    def touching(df: DataFrame) -> DataFrame:
-        a = df.join(t.withColumnRenamed("user_id", "user_a"), "user_a", "left_semi")
-        b = df.join(t.withColumnRenamed("user_id", "user_b"), "user_b", "left_semi")
-        return a.unionByName(b).distinct()
-
+    ensure_checkpoint_dir(spark)
+    # both are stored, as several steps read them
+    touched = changes.changed_users(log).checkpoint()
+    merged = changes.apply_friend_changes(snapshot, log).checkpoint()
     before_pairs, before_adj = _touching_pairs(snapshot, touched)
     after_pairs, after_adj = _touching_pairs(merged, touched)
     before = (pair_intersections(before_pairs, before_adj, exclude_endpoints=True,
@@ -142,7 +137,7 @@ def changed_pairs(spark: SparkSession, tables_dir: str,
     after = (pair_intersections(after_pairs, after_adj, exclude_endpoints=True,
                                 hub_degree=hub_degree)
              .select("user_a", "user_b", F.size("common").cast("long").alias("after")))
-    both = touching(before).join(touching(after), ["user_a", "user_b"], "full")
+    both = before.join(after, ["user_a", "user_b"], "full")
     return (both.select("user_a", "user_b",
                         F.coalesce("before", F.lit(0)).cast("long").alias("before"),
                         F.coalesce("after", F.lit(0)).cast("long").alias("after"))

@@ -21,18 +21,15 @@ DEFAULT_PAIR_USER = 1000003
 DEFAULT_PARTNER_AFTER = 1000213
 
 
-def default_pair(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One request ``a, b``: the celebrity and the first list owner above the
-    celebrity range, derived from the table itself (no driver round trip)."""
+def default_pair(spark: SparkSession, tables_dir: str) -> tuple[int, int | None]:
+    """The celebrity and the first list owner above the celebrity range (None if there is no such user)."""
     lists = tables.friend_lists(spark, tables_dir)
-    return (lists.where(F.col("user_id") > DEFAULT_PARTNER_AFTER)
-            .agg(F.min("user_id").alias("b"))
-            .where(F.col("b").isNotNull())
-            .select(F.lit(DEFAULT_PAIR_USER).cast("long").alias("a"), "b"))
+    return DEFAULT_PAIR_USER, lists.where(F.col("user_id") > DEFAULT_PARTNER_AFTER).agg(F.min("user_id")).first()[0]
 
 
-def pair_request(spark: SparkSession, a: int, b: int) -> DataFrame:
-    return spark.range(1).select(F.lit(a).cast("long").alias("a"), F.lit(b).cast("long").alias("b"))
+def pair_request(spark: SparkSession, a: int, b: int | None) -> DataFrame:
+    # a row of data: literals would turn the joins on these ids into nested loops
+    return spark.createDataFrame([(a, b)], "a bigint, b bigint")
 
 
 def explode_friends(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -97,22 +94,26 @@ def jaccard_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return common.jaccard_similarity(tables.friend_lists(spark, tables_dir))
 
 
+def _pair_answer(spark: SparkSession, tables_dir: str, a: int | None, b: int | None) -> DataFrame:
+    """The answer for one pair. Both ids are known here, so that the scans read only their lists."""
+    if a is None:
+        a, b = default_pair(spark, tables_dir)
+    asked = common.canonical_requests(pair_request(spark, a, b).where(F.col("b").isNotNull()))
+    lists = tables.friend_lists(spark, tables_dir).where(F.col("user_id").isin([x for x in (a, b) if x is not None]))
+    return common.lookup_common(asked, lists)
+
+
 def pair_common_friends(spark: SparkSession, tables_dir: str,
                         a: int | None = None, b: int | None = None) -> DataFrame:
     """Common friends of ``a`` and ``b`` (default: the celebrity example pair)."""
-    req = default_pair(spark, tables_dir) if a is None else pair_request(spark, a, b)
-    answers = common.lookup_common(common.canonical_requests(req),
-                                   tables.friend_lists(spark, tables_dir))
-    return answers.select("user_a", "user_b", "common", "n_common")
+    return _pair_answer(spark, tables_dir, a, b).select("user_a", "user_b", "common", "n_common")
 
 
 def pair_friend_details(spark: SparkSession, tables_dir: str,
                         a: int | None = None, b: int | None = None) -> DataFrame:
-    req = default_pair(spark, tables_dir) if a is None else pair_request(spark, a, b)
-    answers = common.lookup_common(common.canonical_requests(req),
-                                   tables.friend_lists(spark, tables_dir))
-    return common.friend_details(answers, tables.profiles(spark, tables_dir,
-                                                          ["user_id", "first_name", "city"]))
+    """Names and cities of the common friends of ``a`` and ``b``."""
+    return common.friend_details(_pair_answer(spark, tables_dir, a, b),
+                                 tables.profiles(spark, tables_dir, ["user_id", "first_name", "city"]))
 
 
 def pair_common_friends_batch(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -33,3 +33,12 @@ def test_profile_scan_is_pruned(spark, sf001):
     assert schemas
     for line in schemas:
         assert "address" not in line and "login" not in line
+
+
+@pytest.mark.parametrize("pair", [(), (1000003, 2600000001)])
+def test_pair_lookup_reads_only_the_two_lists(spark, sf001, pair):
+    text = plan_text(graph.pair_common_friends(spark, sf001, *pair))
+    scans = [line for line in text.splitlines() if "FileScan" in line and "friend_lists.parquet" in line]
+    assert scans
+    for line in scans:
+        assert "user_id" in line.split("PushedFilters: [")[1].replace("IsNotNull(user_id)", "").split("ReadSchema")[0]
