@@ -16,7 +16,7 @@ from kith.sources.tables import read_table
 
 #: A run of sentences ends with the sentence that brings it to this many words.
 RUN_WORDS = 21
-#: Longer sentences are cut, so that every run has at least three parts.
+#: Longer sentences are cut into parts of at most this many words.
 SENTENCE_WORDS = 10
 
 
@@ -24,7 +24,9 @@ def _sentences(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """First word of each sentence, and the word after its last one.
 
     A sentence ends after a full stop, question or exclamation mark, at a line's
-    end, at the text's end, and after SENTENCE_WORDS words.
+    end and at the text's end. One of more than SENTENCE_WORDS words is cut before the
+    word with the least hash of every SENTENCE_WORDS in a row (Schleimer, Wilkerson and
+    Aiken, "Winnowing", SIGMOD 2003), so a passage is cut alike wherever it stands.
     """
     n = len(words.start)
     if not n:
@@ -34,8 +36,14 @@ def _sentences(words: Words) -> tuple[np.ndarray, np.ndarray]:
     stop |= line_ends[words.start[1:]] > line_ends[words.end[:-1]]
     stop |= words.row[1:] != words.row[:-1]
     begins = np.concatenate(([0], np.flatnonzero(stop) + 1))
-    place = np.arange(n) - np.repeat(begins, np.diff(np.append(begins, n)))
-    first = np.flatnonzero(place % SENTENCE_WORDS == 0)
+    length = np.diff(np.append(begins, n))
+    cut = np.zeros(n, dtype=bool)
+    if length.max() > SENTENCE_WORDS:
+        least = np.lib.stride_tricks.sliding_window_view(words.hash, SENTENCE_WORDS).argmin(axis=1)
+        cut[least + np.arange(len(least))] = True
+        cut &= np.repeat(length > SENTENCE_WORDS, length)
+    cut[begins] = True
+    first = np.flatnonzero(cut)
     return first, np.append(first[1:], n)
 
 

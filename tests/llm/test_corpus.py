@@ -136,6 +136,16 @@ def test_repeated_passage_goes_but_for_its_first_place(spark, no_docs):
     assert repeated_passages.drop_repeated_passages(no_docs).count() == 0
 
 
+def test_repeated_passage_is_found_without_full_stops(spark):
+    texts = [f"{words(23 + 7 * k, 40 + k)} {words(50, 1)} {words(31, 60 + k)}" for k in range(8)]
+    docs = spark.createDataFrame([(k, t, None, None, "x") for k, t in enumerate(texts)], DOCS)
+    found = by_id(repeated_passages.drop_repeated_passages(docs))
+    assert found[0].n_removed == 0
+    for k in range(1, 8):
+        assert 21 <= found[k].n_removed <= 50
+        assert found[k].text.startswith(words(23 + 7 * k, 40 + k)) and found[k].text.endswith(words(31, 60 + k))
+
+
 def test_benchmark_items_are_found_despite_edits(spark, no_docs):
     items = [(k, words(30, 700 + k), "x") for k in range(40)] + [(90, None, "x"), (91, "too short", "x")]
     rng = random.Random(9)
