@@ -17,7 +17,7 @@ from kith.sources.tables import read_table
 #: A run of sentences ends with the sentence that brings it to this many words.
 RUN_WORDS = 21
 #: Longer sentences are cut into parts of at most this many words.
-SENTENCE_WORDS = 10
+SENTENCE_WORDS = 14
 
 
 def _sentences(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -114,8 +114,8 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     ``doc_id`` and text count as one document and lose the same sentences. Other
     columns are ignored. An empty table gives no rows.
     """
-    keyed = docs.select("doc_id", "text", F.col("doc_id").cast("bigint").alias("_id"), F.xxhash64("text").alias("_text"))
-    runs = keyed.select("_id", "_text", "text").mapInArrow(_find_runs, "run bigint, _id bigint, _text bigint, word int")
+    keyed = docs.select("doc_id", "text", F.col("doc_id").cast("bigint").alias("_id"), F.hash("text").alias("_text"))
+    runs = keyed.select("_id", "_text", "text").mapInArrow(_find_runs, "run bigint, _id bigint, _text int, word int")
     # One row per repeated run; its first place is a minimum, so each task sends one row a run.
     place = F.struct(F.col("_id").isNull().alias("no_id"), "_id", "_text", "word")
     # Stored before the join, so that adaptive execution can split a frequent run's rows.
