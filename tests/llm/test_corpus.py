@@ -239,3 +239,15 @@ def test_perplexity_separates_shuffled_letters(spark, no_docs):
     assert np.mean([found[k].kept for k in range(120)]) > 0.97
     assert not any(found[k].kept for k in range(120, 142))
     assert perplexity.judge_by_perplexity(no_docs, labels).count() == 0
+
+
+def test_few_trusted_documents_still_set_a_threshold(spark):
+    rng = random.Random(5)
+    common = words(60, 1).split(" ")
+    good = [" ".join(rng.choices(common, k=80)) for _ in range(60)]
+    docs = spark.createDataFrame([(k, t, "en", None, "x") for k, t in enumerate([*good, *(words(80, 300 + k) for k in range(20))])], DOCS)
+    labels = spark.createDataFrame([(k, 1, 0) for k in range(40)], "doc_id bigint, quality int, toxic int")
+    found = by_id(perplexity.judge_by_perplexity(docs, labels))
+    assert all(r.threshold is not None for r in found.values())
+    assert np.mean([found[k].kept for k in range(60)]) > 0.9
+    assert not any(found[k].kept for k in range(60, 80))
