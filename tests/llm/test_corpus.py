@@ -194,6 +194,24 @@ def test_license_comes_from_the_file_or_the_nearest_folder(spark):
         1: "MIT", 2: "MIT", 3: "CC-BY-4.0", 4: "CC-BY-4.0", 5: "Apache-2.0", 6: None, 7: None, 8: "MIT"}
 
 
+def test_license_is_found_in_standard_headers_and_texts(spark):
+    gnu = ("# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU {}General Public License as\n"
+           "# published by the Free Software Foundation, either version {} of the\n# License, or (at your option) any later version.\n#\nimport os")
+    bsd = ("Copyright (c) 2020, A. Person\n\nRedistribution and use in source and binary forms, with or without\nmodification, are permitted provided "
+           "that the following conditions are met:\n\n1. Redistributions of source code must retain the above copyright notice.\n")
+    clause = ("3. Neither the name of the copyright holder nor the names of its\n   contributors may be used to endorse or promote products derived from\n"
+              "   this software without specific prior written permission.\n")
+    isc = ("Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that the above\n"
+           "copyright notice and this permission notice appear in all copies.\n")
+    texts = {"a.py": (gnu.format("", 3), "GPL-3.0"), "b.py": (gnu.format("", 2), "GPL-2.0"), "c.py": (gnu.format("Affero ", 3), "AGPL-3.0"),
+             "d.c": ("/* SPDX-License-Identifier: MIT */", "MIT"), "e.c": ("// SPDX-License-Identifier: Apache-2.0 OR MIT\nint x;", "Apache-2.0 OR MIT"),
+             "f/COPYING": ("      GNU GENERAL PUBLIC LICENSE\n        Version 3, 29 June 2007\n\n Everyone is permitted to copy", "GPL-3.0"),
+             "f/g.py": ("print()", "GPL-3.0"), "h/LICENSE": (bsd, "BSD-2-Clause"), "i/LICENSE": (bsd + clause, "BSD-3-Clause"),
+             "j/LICENSE": (isc, "ISC"), "l/COPYING": ("GNU GENERAL PUBLIC LICENSE\nVersion 1, February 1989", "GPL-1.0"), "m.txt": ("Mit.", None), "k.py": ("# the general version of this software\n# is published by the foundation", None)}
+    df = spark.createDataFrame([(k, path, text) for k, (path, (text, _)) in enumerate(texts.items())], "doc_id bigint, path string, text string")
+    assert {r.path: r.license for r in licenses.scan_licenses(df).collect()} == {path: name for path, (_, name) in texts.items()}
+
+
 def test_shards_are_even_and_gapless(spark, no_docs):
     copied = words(50, 1)
     docs = spark.createDataFrame([(k, copied if k % 3 == 0 else words(20 + k % 60, k), None, None, "x") for k in range(3000)]
