@@ -18,6 +18,9 @@ STOP_WORDS = (
     "au avec ce dans de des du elle en est et il la le les ne par pas pour qui que se sur un une "
     "al como con del el las lo los más no para por se su una y").split()
 
+#: Languages whose function words are in the list: only their documents are held to a share of them.
+STOP_WORD_LANGS = ("en", "de", "fr", "es")
+
 #: Ratio, least and most allowed value (None: no bound), and words from which on it is judged.
 THRESHOLDS = (
     ("mean_word_chars", 2.0, 20.0, 10),
@@ -35,11 +38,19 @@ def _ratios() -> dict[str, Column]:
             "dup_line_share": F.col("n_dup_lines") / F.greatest(F.col("n_lines"), F.lit(1))}
 
 
+def _has_stop_words(docs: DataFrame) -> Column:
+    """Whether the list of stop words covers the document's language, also with a region ("en-GB")."""
+    lang = F.col("lang") if "lang" in docs.columns else F.lit(None).cast("string")
+    return F.coalesce(F.lower(F.regexp_extract(lang, "^[A-Za-z]+", 0)).isin(*STOP_WORD_LANGS), F.lit(False)).alias("_has_stop_words")
+
+
 def _verdict(thresholds) -> Column:
     """The table as one condition: true where every bound holds."""
     ratios, ok = _ratios(), F.lit(True)
     for name, least, most, from_words in thresholds:
         short = F.col("n_words") < from_words
+        if name == "stop_word_share":
+            short |= ~F.col("_has_stop_words")
         if least is not None:
             ok &= short | (ratios[name] >= least)
         if most is not None:
@@ -94,11 +105,12 @@ def apply_rules(docs: DataFrame, thresholds=THRESHOLDS) -> DataFrame:
     """Counts and verdict for each document: ``doc_id, n_words, word_chars, n_symbols,
     n_dup_lines, n_repeat_words, base_failed, kept, n_stop_words, n_lines``.
 
-    Every text is read whole. Null and empty texts have no words and are rejected.
-    Equal rows get equal verdicts; columns other than ``doc_id`` and ``text`` are
+    Every text is read whole. The share of stop words counts only where ``lang`` is a
+    language of STOP_WORD_LANGS, so not where it is null or missing. Null and empty texts have no words and are rejected.
+    Equal rows get equal verdicts; columns other than ``doc_id``, ``text`` and ``lang`` are
     ignored; an empty table gives no rows.
     """
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("_text"))
+    texts = docs.select("doc_id", _has_stop_words(docs), F.coalesce("text", F.lit("")).alias("_text"))
     return judge(measure(texts, "_text"), thresholds).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "base_failed", "kept", "n_stop_words", "n_lines")
@@ -106,7 +118,7 @@ def apply_rules(docs: DataFrame, thresholds=THRESHOLDS) -> DataFrame:
 
 def keep_good(docs: DataFrame, thresholds=THRESHOLDS) -> DataFrame:
     """The rows of ``docs`` that the rules keep, with their own columns."""
-    rows = docs.select(F.struct("*").alias("_row"), F.coalesce("text", F.lit("")).alias("_text"))
+    rows = docs.select(F.struct("*").alias("_row"), _has_stop_words(docs), F.coalesce("text", F.lit("")).alias("_text"))
     # The row number keeps the optimizer from copying the counts' expressions into the
     # filter, where they would be computed again for every word.
     counted = measure(rows, "_text").withColumn("_number", F.monotonically_increasing_id())

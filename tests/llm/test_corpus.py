@@ -93,6 +93,13 @@ def test_quality_counts_lines_and_symbols(spark):
     assert (r.n_dup_lines, r.n_symbols) == (2, 3)
 
 
+def test_stop_words_count_only_for_listed_languages(spark):
+    texts = [(k, " ".join(f"word{n}" for n in range(80)), lang, None, "x") for k, lang in enumerate(["en", "en-GB", "ru", "el", None])]
+    df = spark.createDataFrame(texts, DOCS)
+    assert {r.doc_id for r in quality_rules.apply_rules(df).where("kept").collect()} == {2, 3, 4}
+    assert {r.doc_id for r in quality_rules.keep_good(df).collect()} == {2, 3, 4}
+
+
 def shingles(text):
     w = (text or "").lower().split()
     return {tuple(w[k:k + 5]) for k in range(max(1, len(w) - 4))} if w else set()
