@@ -48,8 +48,8 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
                  for b in (_BASE, inverse))
 
 
-def find_words(texts: pa.Array) -> Words:
-    """Words of a string column; a null text has none."""
+def find_words(texts: pa.Array, apart: np.ndarray = _SPACE) -> Words:
+    """Words of a string column; a null text has none. ``apart`` says for each byte whether it parts words."""
     texts = pc.fill_null(texts, "")
     width = np.int64 if pa.types.is_large_string(texts.type) else np.int32
     _, offsets, data = texts.buffers()
@@ -59,7 +59,7 @@ def find_words(texts: pa.Array) -> Words:
     data = (np.frombuffer(data, dtype=np.uint8)[offset[0]:offset[-1]]
             if data is not None else np.zeros(0, dtype=np.uint8))
     offset = offset - offset[0]
-    inside = ~_SPACE[data]
+    inside = ~apart[data]
     edge = np.zeros(len(data) + 1, dtype=bool)  # a word starts or ends here at the latest
     edge[offset] = True
     begins, ends = inside.copy(), inside.copy()
@@ -75,7 +75,7 @@ def find_words(texts: pa.Array) -> Words:
 
 
 def slices(batches: Iterable[pa.RecordBatch], text: str = "text",
-           most: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, Words]]:
+           most: int = SLICE_BYTES, apart: np.ndarray = _SPACE) -> Iterator[tuple[pa.RecordBatch, Words]]:
     """Runs of rows with about ``most`` bytes of text (or one longer row), with their words."""
     for batch in batches:
         column = batch.column(batch.schema.get_field_index(text))
@@ -85,7 +85,7 @@ def slices(batches: Iterable[pa.RecordBatch], text: str = "text",
             before = ends[at - 1] if at else 0
             to = max(at + 1, int(np.searchsorted(ends, before + most, side="right")))
             part = batch.slice(at, to - at)
-            yield part, find_words(part.column(part.schema.get_field_index(text)))
+            yield part, find_words(part.column(part.schema.get_field_index(text)), apart)
             at = to
 
 
