@@ -15,10 +15,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kith.functions.lists import linked_ids
 from kith.operators.edges import adjacency, lookup_adjacency, reciprocal_pairs
 from kith.operators.intersect import (HUB_DEGREE, intersect_light, pair_intersections,
                                       probe_hub_links)
 
+#: Lists among which the search for the top pairs starts, about.
+FIRST_LISTS = 1000
+
 DETAIL_TYPE = "array<struct<user_id:bigint,first_name:string,city:string>>"
 
 
@@ -92,6 +96,37 @@ def top_pairs(common: DataFrame, k: int = 10) -> DataFrame:
     return rank_top(common, k, order).select("rank", "user_a", "user_b", "n_common", "common")
 
 
+def _with_links(lists: DataFrame, least: int) -> DataFrame:
+    return lists.where(F.size(linked_ids(F.col("friends"), F.col("user_id"))) >= least)
+
+
+def shared_at_least(lists: DataFrame, k: int, hub_degree: int = HUB_DEGREE, first: int = FIRST_LISTS) -> int:
+    """A number of friends that each of the ``k`` pairs sharing most has in common, at least.
+
+    Two users share fewer friends than the shorter of their lists has links. So the longest
+    lists are searched first: once the ``k``-th best pair among them shares as many friends as
+    any other pair could, no further list matters. 0 if there are fewer than ``k`` pairs.
+    """
+    counts = dict(adjacency(lists).where(F.col("degree") > 1).groupBy(F.floor(F.log2("degree")).alias("power")).count().collect())
+    power = max(counts, default=0)
+    while power > 1 and sum(n for p, n in counts.items() if p >= power) < first:
+        power -= 1
+    length = 1 << power
+    while True:
+        best = (common_friends(_with_links(lists, length), hub_degree)
+                .select("n_common").orderBy(F.desc("n_common")).limit(k).collect())
+        least = best[-1].n_common if len(best) == k else 0
+        if least >= length - 1 or length <= 2:
+            return least
+        length = max(least + 1, length // 4, 2)
+
+
+def top_reciprocal_pairs(lists: DataFrame, k: int = 10, hub_degree: int = HUB_DEGREE) -> DataFrame:
+    """:func:`top_pairs` of :func:`common_friends`, without comparing users whose lists are too short to be among them."""
+    least = shared_at_least(lists, k, hub_degree)
+    return top_pairs(common_friends(_with_links(lists, least + 1), hub_degree), k)
+
+
 def canonical_requests(requests: DataFrame) -> DataFrame:
     """Add ``user_a`` = smaller id, ``user_b`` = larger id to raw ``a, b`` requests."""
     return requests.select("*", F.least("a", "b").alias("user_a"),
@@ -161,7 +196,7 @@ def top_pairs_with_details(lists: DataFrame, profiles: DataFrame, k: int = 10,
     The top ``k`` rows are a bounded set, so the profile lookups for them
     broadcast the ``k`` rows, not the profiles.
     """
-    top = top_pairs(common_friends(lists, hub_degree), k)
+    top = top_reciprocal_pairs(lists, k, hub_degree)
     prof = profiles.select("user_id", "first_name", "city")
     details = friend_details(F.broadcast(top).select("user_a", "user_b", "common"), prof)
     named = (top.join(details, ["user_a", "user_b"], "left")

@@ -73,7 +73,7 @@ def common_friends(spark: SparkSession, tables_dir: str,
 
 
 def top_pairs(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
-    return common.top_pairs(common_friends(spark, tables_dir), k)
+    return common.top_reciprocal_pairs(tables.friend_lists(spark, tables_dir), k)
 
 
 def top_pairs_with_details(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:

@@ -20,10 +20,10 @@ from kith.functions.lists import empty_ids
 from kith.functions.ranking import global_rank
 from kith.sources.committed import filesystem
 
-#: An id of at most 18 digits, which always fits a BIGINT. ``\z`` is the text's very end;
+#: Whether such an id fits a BIGINT is left to the cast. ``\z`` is the text's very end;
 #: ``$`` would also match before a last line break.
-DIGITS = r"^0*[0-9]{1,18}\z"
-DIGIT_LIST = r"^0*[0-9]{1,18}(,0*[0-9]{1,18})*\z"
+DIGITS = r"^[0-9]+\z"
+DIGIT_LIST = r"^[0-9]+(,[0-9]+)*+\z"
 #: month/day/year with one- or two-digit month and day and a four-digit year
 BIRTH_DATE_TEXT = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 BIRTH_DATE_FORMAT = "M/d/yyyy"
@@ -83,12 +83,6 @@ def drop_trailing(text: Column, sep: str) -> Column:
     return F.regexp_replace(text, rf"{sep}+\z", "")
 
 
-def parse_id_list(text: Column) -> Column:
-    """Comma-separated decimal ids (already validated) as ``ARRAY<BIGINT>``."""
-    return F.when(text == "", empty_ids()).otherwise(
-        F.transform(F.split(text, ","), lambda x: x.cast("bigint")))
-
-
 # ---------------------------------------------------------------- friend lists
 
 def classify_adjacency_lines(lines: DataFrame) -> DataFrame:
@@ -105,7 +99,7 @@ def classify_adjacency_lines(lines: DataFrame) -> DataFrame:
     second = F.coalesce(F.get(fields, 1), F.lit(""))
     listed = drop_trailing(second, ",")
     owner = F.when(first.rlike(DIGITS), first.try_cast("bigint"))
-    friends = F.when(listed.rlike(DIGIT_LIST) | (listed == ""), parse_id_list_safe(listed))
+    friends = F.when(listed.rlike(DIGIT_LIST) | (listed == ""), parse_id_list(listed))
     reason = (F.when(F.size(fields) > 2, F.lit("too_many_fields"))
               .when(owner.isNull(), F.lit("bad_user_id"))
               .when(friends.isNull(), F.lit("bad_friend_id")))
@@ -114,8 +108,8 @@ def classify_adjacency_lines(lines: DataFrame) -> DataFrame:
                     friends.alias("friends"), reason.alias("reason")))
 
 
-def parse_id_list_safe(text: Column) -> Column:
-    """As :func:`parse_id_list`, NULL when an entry does not fit a BIGINT."""
+def parse_id_list(text: Column) -> Column:
+    """Comma-separated decimal ids as ``ARRAY<BIGINT>``, NULL when an entry does not fit a BIGINT."""
     ids = F.when(text == "", empty_ids()).otherwise(
         F.transform(F.split(text, ","), lambda x: x.try_cast("bigint")))
     return F.when(F.exists(ids, lambda x: x.isNull()), F.lit(None)).otherwise(ids)
@@ -149,15 +143,15 @@ def sanitize_lists(lines: DataFrame) -> DataFrame:
 
     Every character but digits and commas is removed from the list, empty
     pieces are dropped and the rest read as numbers, so `` 12``, ``12x``,
-    ``-12`` and ``012`` all give 12. Numbers too large for an id are dropped.
-    One row per such line.
+    ``-12`` and ``012`` all give 12. Numbers too large for a BIGINT are dropped.
+    One row per such line whose user fits a BIGINT.
     """
     fields = F.split(F.col("line"), "\t", -1)
     first = F.get(fields, 0)
     scrubbed = F.regexp_replace(F.get(fields, 1), "[^0-9,]", "")
     pieces = F.filter(F.split(scrubbed, ","), lambda x: x != "")
-    return (lines.where((F.size(fields) == 2) & first.rlike(DIGITS))
-            .select("line_id", first.cast("bigint").alias("user_id"),
+    return (lines.where((F.size(fields) == 2) & first.rlike(DIGITS) & first.try_cast("bigint").isNotNull())
+            .select("line_id", first.try_cast("bigint").alias("user_id"),
                     F.filter(F.transform(pieces, lambda x: x.try_cast("bigint")), lambda x: x.isNotNull()).alias("friends")))
 
 

@@ -3,6 +3,7 @@ operator for the top pairs, and scans that read only the columns they need."""
 
 import pytest
 
+from kith.operators import common
 from kith.plans import changes, estimates, graph, text_reports
 
 
@@ -42,3 +43,23 @@ def test_pair_lookup_reads_only_the_two_lists(spark, sf001, pair):
     assert scans
     for line in scans:
         assert "user_id" in line.split("PushedFilters: [")[1].replace("IsNotNull(user_id)", "").split("ReadSchema")[0]
+
+
+def test_top_pairs_compares_few_pairs(spark, sf001):
+    lists = graph.tables.friend_lists(spark, sf001)
+    everyone = common.common_friends(lists)
+    least = common.shared_at_least(lists, 10, first=50)
+    expected = common.top_pairs(everyone).collect()
+    assert 0 < least <= expected[-1].n_common
+    compared = common.common_friends(common._with_links(lists, least + 1)).count()
+    assert compared < everyone.count() / 10
+    assert common.top_reciprocal_pairs(lists).collect() == expected
+
+
+def test_top_pairs_of_small_graphs(spark):
+    """Fewer pairs than asked for, ties, and lists that share nobody."""
+    lists = spark.createDataFrame([(1, [2, 3, 4, 9]), (2, [1, 3, 4, 9]), (3, [1, 2, 4]), (4, [1, 2, 3]), (5, [6]), (6, [5]), (7, None), (8, [])],
+                                  "user_id bigint, friends array<bigint>")
+    for k in (1, 3, 6, 10):
+        assert common.top_reciprocal_pairs(lists, k).collect() == common.top_pairs(common.common_friends(lists), k).collect()
+    assert common.top_reciprocal_pairs(lists.limit(0)).count() == 0

@@ -148,6 +148,20 @@ def test_ids_and_line_ends_are_read_strictly(spark):
     assert {r.user_id: r.friends for r in text.sanitize_lists(lines).collect()} == {5: [6, 7], 8: [9], 10: [11]}
 
 
+def test_ids_go_up_to_the_largest_bigint(spark):
+    largest, listed = (1 << 63) - 1, ",".join(str(10**18 + k) for k in range(50_000))
+    rows = [f"{largest}\t{largest},007", f"{largest + 1}\t1", f"7\t{largest + 1}", f"1999999999999999999\t{listed}"]
+    lines = spark.createDataFrame([(k, "f", t) for k, t in enumerate(rows)], "line_id bigint, file_name string, line string")
+    found = {r.user_id: r.friends for r in text.read_adjacency(lines).collect()}
+    assert found == {largest: [largest, 7], 1999999999999999999: [10**18 + k for k in range(50_000)]}
+    assert [r.line_id for r in text.quarantine_adjacency_lines(lines).orderBy("line_id").collect()] == [1, 2]
+    assert {r.user_id: len(r.friends) for r in text.sanitize_lists(lines).collect()} == {largest: 2, 7: 0, 1999999999999999999: 50_000}
+    people = [f"{n},Ann,Lee,1 Elm,Hilo,ST,0,US,ann,7/7/1977" for n in (largest, largest + 1)]
+    profiles = spark.createDataFrame([(k, "f", t) for k, t in enumerate(people)], "line_id bigint, file_name string, line string")
+    assert [r.user_id for r in text.read_profiles(profiles).collect()] == [largest]
+    assert [r.line_id for r in text.quarantine_profile_lines(profiles).collect()] == [1]
+
+
 def test_text_files_load_in_order(spark, tmp_path):
     expected = []
     for name in ("b.txt", "a.txt", "c.txt"):
