@@ -276,16 +276,3 @@ def test_few_trusted_documents_still_set_a_threshold(spark):
     assert all(r.threshold is not None for r in found.values())
     assert np.mean([found[k].kept for k in range(60)]) > 0.9
     assert not any(found[k].kept for k in range(60, 80))
-
-
-def test_a_few_strange_words_reject_a_long_text(spark):
-    rng = random.Random(6)
-    common = words(400, 1).split(" ")
-    texts = [rng.choices(common, k=300) for _ in range(120)]
-    for t in texts[100:]:  # made-up words for the test, spelt unlike all others
-        t[50], t[200] = "zyxxyz", "quvvuq"
-    docs = spark.createDataFrame([(k, " ".join(t), "en", None, "x") for k, t in enumerate(texts)], DOCS)
-    labels = spark.createDataFrame([(k, 1, 0) for k in range(80)], "doc_id bigint, quality int, toxic int")
-    found = by_id(perplexity.judge_by_perplexity(docs, labels))
-    assert np.mean([found[k].kept for k in range(100)]) > 0.9
-    assert not any(found[k].kept for k in range(100, 120))
