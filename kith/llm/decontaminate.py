@@ -18,64 +18,90 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kith.llm.words import Words, find_words, runs, slices
+from kith.llm.words import Words, find_words, mix, runs, slices
 from kith.sources.tables import read_table
 
 #: An item is found where at most this share of its words was inserted, deleted or replaced.
 MAX_EDITS = 0.2
-#: Shorter items may occur by chance and are not looked for.
+#: Shorter items are found only where all their words stand in order.
 MIN_WORDS = 8
+#: A document that has an item of fewer words is reported but not dropped, as such items occur by chance.
+LEAK_WORDS = 5
 #: Independent random walks, position samples taken of each, and positions in a sample.
 WALKS, SAMPLES, POSITIONS = 4, 24, 2
 #: Words of benchmark text that are searched for in one pass over the documents.
 BLOCK_WORDS = 1_000_000
 _GRAM = 3
+#: Words that embeddings may take up at a time.
+_CELLS = 1 << 22
 
 
 class _Index(NamedTuple):
     words: Words          # of all items, one row each
-    grams: np.ndarray     # sorted hashes of their three-word runs
+    grams: np.ndarray     # sorted hashes of the three-word runs of longer items
     place: np.ndarray     # first word of each
     maybe: np.ndarray     # by the leading 20 bits of a hash: whether any gram has them
     odd: np.ndarray       # the walks' random steps
     sample: np.ndarray    # sampled positions, as shares of the embedding's length
     marks: np.ndarray     # sampled words of each item
+    short: list[tuple[int, np.ndarray, np.ndarray]]  # number of words, sorted hashes of the whole items, items
 
 
-def _walk(x: np.ndarray, start: np.ndarray, end: np.ndarray, size: np.ndarray, odd: np.ndarray,
-          sample: np.ndarray) -> np.ndarray:
-    """Sampled positions of the embeddings of ``x[start:end]``, each ``3 * size`` long.
-
-    At each step a walk writes the word it stands on; the word and the step decide
-    whether it moves on. Past the end it writes zeros.
-    """
-    x = np.append(x, np.uint64(0))
-    out = np.empty((len(start), *sample.shape), dtype=np.uint64)
-    at = (sample[None] * 3 * size[:, None, None, None]).astype(np.int64)
+def _embed(x: np.ndarray, start: np.ndarray, end: np.ndarray, size: np.ndarray, odd: np.ndarray, sample: np.ndarray) -> np.ndarray:
+    steps, out = int(3 * size.max()), np.empty((len(start), WALKS, SAMPLES), dtype=np.uint32)
+    every = np.arange(len(start))
     for walk in range(WALKS):
         i = start.copy()
-        steps = int(3 * size.max(initial=0))
-        wrote = np.zeros((len(start), steps), dtype=np.uint64)
+        wrote = np.zeros((steps, len(start)), dtype=np.uint64)
         for j in range(steps):
             word = np.where(i < end, x[np.minimum(i, len(x) - 1)], np.uint64(0))
-            wrote[:, j] = word
+            wrote[j] = word
             i += ((word ^ odd[walk, j % 4096]) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(63)).astype(np.int64)
-        out[:, walk] = np.take_along_axis(wrote, at[:, walk].reshape(len(start), -1), axis=1).reshape(len(start), SAMPLES, POSITIONS)
+        for k in range(SAMPLES):
+            mark = np.zeros(len(start), dtype=np.uint64)
+            for share in sample[walk, k]:
+                mark = mix(mark + wrote[(share * 3 * size).astype(np.int64), every])
+            out[:, walk, k] = mark >> np.uint64(32)
+    return out.reshape(len(start), -1)
+
+
+def _walk(x: np.ndarray, start: np.ndarray, end: np.ndarray, size: np.ndarray, odd: np.ndarray, sample: np.ndarray) -> np.ndarray:
+    """A hash of the words at each sample of positions in the embeddings of ``x[start:end]``, each ``3 * size`` long.
+
+    At each step a walk writes the word it stands on; the word and the step decide
+    whether it moves on. Past the end it writes zeros. Embeddings of like length are made
+    together, in parts of a bounded size.
+    """
+    x, out = np.append(x, np.uint64(0)), np.empty((len(start), WALKS * SAMPLES), dtype=np.uint32)
+    order, at = np.argsort(size, kind="stable"), 0
+    while at < len(order):
+        room = np.arange(1, len(order) - at + 1) * 3 * size[order[at:]]
+        part = order[at:at + max(1, int(np.searchsorted(room, _CELLS, side="right")))]
+        out[part] = _embed(x, start[part], end[part], size[part], odd, sample)
+        at += len(part)
     return out
 
 
 def _index(texts: pa.Array, seed: int = 7) -> _Index:
     words = find_words(texts)
+    size = np.diff(words.first)
     grams, place = runs(words, _GRAM)
+    long = size[words.row[place]] >= MIN_WORDS
+    grams, place = grams[long], place[long]
     order = np.argsort(grams)
     maybe = np.zeros(1 << 20, dtype=bool)
     maybe[grams >> np.uint64(44)] = True
     rng = np.random.default_rng(seed)
     odd = rng.integers(0, 1 << 64, (WALKS, 4096), dtype=np.uint64)
     sample = rng.random((WALKS, SAMPLES, POSITIONS)) * 0.8  # the last steps write zeros
-    size = np.diff(words.first)
-    marks = _walk(words.hash, words.first[:-1], words.first[1:], size, odd, sample)
-    return _Index(words, grams[order], place[order], maybe, odd, sample, marks)
+    short = []
+    for n in np.unique(size[(size > 0) & (size < MIN_WORDS)]):
+        h, at = runs(words, int(n))
+        whole = np.flatnonzero(size[words.row[at]] == n)
+        by_hash = whole[np.argsort(h[whole], kind="stable")]
+        short.append((int(n), h[by_hash], words.row[at[by_hash]]))
+    marks = _walk(words.hash, words.first[:-1], words.first[1:], np.where(size < MIN_WORDS, 1, size), odd, sample)
+    return _Index(words, grams[order], place[order], maybe, odd, sample, marks, short)
 
 
 def edits(item: np.ndarray, text: np.ndarray) -> int:
@@ -87,27 +113,35 @@ def edits(item: np.ndarray, text: np.ndarray) -> int:
     return int(row.min())
 
 
+def _pairs(hashes: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places in ``hashes`` and in the sorted ``wanted`` of all equal values."""
+    low, high = (np.searchsorted(wanted, hashes, side=s) for s in ("left", "right"))
+    n = high - low
+    hit = np.repeat(np.arange(len(hashes)), n)
+    return hit, np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + low[hit]
+
+
 def _search(words: Words, index: _Index) -> list[tuple[int, int, int, int]]:
     """``(row, item, edits, first word)`` for each item found in a row, at its best place."""
+    found: dict[tuple[int, int], tuple[int, int]] = {}
+    for n, wanted, items in index.short:
+        h, at = runs(words, n)
+        hit, item = _pairs(h, wanted)
+        for i, s in zip(items[item].tolist(), at[hit].tolist(), strict=True):
+            found.setdefault((int(words.row[s]), i), (0, s))
     grams, at = runs(words, _GRAM)
     near = np.flatnonzero(index.maybe[grams >> np.uint64(44)])
-    low, high = (np.searchsorted(index.grams, grams[near], side=s) for s in ("left", "right"))
-    n = high - low
-    if not n.sum():
-        return []
-    hit = np.repeat(np.arange(len(near)), n)
-    gram = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + low[hit]
+    hit, gram = _pairs(grams[near], index.grams)
     place, word = index.place[gram], at[near][hit]
     item, row = index.words.row[place], words.row[word]
     start = np.maximum(word - (place - index.words.first[item]), words.first[row])
     windows = np.unique(np.stack((row, item, start)), axis=1)
-    found: dict[tuple[int, int], tuple[int, int]] = {}
     size = np.diff(index.words.first)
     for k in range(0, windows.shape[1], 4096):
         row, item, start = windows[:, k:k + 4096]
         end = np.minimum(start + size[item], words.first[row + 1])
         marks = _walk(words.hash, start, end, size[item], index.odd, index.sample)
-        alike = (marks == index.marks[item]).all(axis=3).any(axis=(1, 2))
+        alike = (marks == index.marks[item]).any(axis=1)
         for r, i, s in zip(row[alike].tolist(), item[alike].tolist(), start[alike].tolist(), strict=True):
             most = int(MAX_EDITS * size[i])
             if found.get((r, i), (1,))[0] == 0:
@@ -119,10 +153,10 @@ def _search(words: Words, index: _Index) -> list[tuple[int, int, int, int]]:
     return [(r, i, d, int(s - words.first[r])) for (r, i), (d, s) in sorted(found.items())]
 
 
-def _blocks(benchmark: DataFrame) -> Iterator[tuple[pa.Array, pa.Array]]:
-    """Ids and texts of the items, in blocks of a bounded number of words."""
+def _blocks(benchmark: DataFrame, least_words: int = 1) -> Iterator[tuple[pa.Array, pa.Array]]:
+    """Ids and texts of the items with at least so many words, in blocks of a bounded number of words."""
     items = (benchmark.select("item_id", "text", F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")).alias("n"))
-             .where(F.col("n") >= MIN_WORDS).dropDuplicates(["item_id", "text"]))
+             .where(F.col("n") >= least_words).dropDuplicates(["item_id", "text"]))
     count = math.ceil((items.agg(F.sum("n")).first()[0] or 0) / BLOCK_WORDS)
     for k in range(count):
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == k).orderBy("item_id", "text").toArrow()
@@ -163,8 +197,8 @@ def find_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     With few edits, a window shares three consecutive words with the item, so only
     windows that do are embedded; none within MAX_EDITS is missed for that.
 
-    Null and empty texts contain nothing, and items below MIN_WORDS words are not
-    looked for. Equal documents are reported each, equal items once. Other columns
+    Items below MIN_WORDS words are found where they stand word for word, however short
+    they are. Null and empty texts contain nothing. Equal documents are reported each, equal items once. Other columns
     are ignored. The benchmark is read in blocks of BLOCK_WORDS words, one pass over
     the documents for each.
     """
@@ -177,9 +211,9 @@ def find_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose text contains no benchmark item; see :func:`find_items`."""
+    """The rows of ``docs`` whose text contains no benchmark item of at least LEAK_WORDS words; see :func:`find_items`."""
     rows = docs.select(F.struct("*").alias("_row"), F.col("text").alias("_text"))
-    for _, texts in _blocks(benchmark):
+    for _, texts in _blocks(benchmark, LEAK_WORDS):
         rows = rows.mapInArrow(_dropper(texts), rows.schema)
     return rows.select("_row.*")
 

@@ -90,9 +90,10 @@ def mix_sources(docs: DataFrame, max_repeats: int = MAX_REPEATS, seed: int = SEE
 
 def mixed(docs: DataFrame, max_repeats: int = MAX_REPEATS, seed: int = SEED) -> DataFrame:
     """The rows of ``docs`` as often as the mix takes them. Equal rows are taken equally often."""
-    times = (mix_sources(docs, max_repeats, seed).where("taken > 0").groupBy("shuffled")
+    times = (mix_sources(docs, max_repeats, seed).where("taken > 0").groupBy("shuffled", F.col("source").alias("_source"))
              .agg(F.max(F.col("taken") / F.col("size")).cast("int").alias("_times")))
-    return (docs.select(F.struct("*").alias("_row"), _key(seed).alias("shuffled")).join(times, "shuffled")
+    rows = docs.select(F.struct("*").alias("_row"), F.col("source").alias("_from"), _key(seed).alias("_key"))
+    return (rows.join(times, (F.col("_key") == F.col("shuffled")) & F.col("_from").eqNullSafe(F.col("_source")))
             .select("_row", F.explode(F.sequence(F.lit(1), "_times"))).select("_row.*"))
 
 

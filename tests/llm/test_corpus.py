@@ -5,10 +5,12 @@ import hashlib
 import math
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from kith.llm import (decontaminate, language_model, licenses, perplexity, quality_rules, repeated_passages,
@@ -174,6 +176,52 @@ def test_benchmark_items_are_found_despite_edits(spark, no_docs):
     assert decontaminate.find_items(docs, benchmark.limit(0)).count() == decontaminate.find_items(no_docs, benchmark).count() == 0
 
 
+def plain_items(texts, items):
+    """``doc, item, edits`` by comparing every item with every text, word by word."""
+    out = set()
+    for i, item in enumerate(items):
+        a = (item or "").lower().split()
+        for d, text in enumerate(texts):
+            row = [0] * (len((text or "").split()) + 1)
+            for k, word in enumerate(a, 1):
+                new = [k]
+                for j, other in enumerate((text or "").lower().split(), 1):
+                    new.append(min(row[j] + 1, new[-1] + 1, row[j - 1] + (word != other)))
+                row = new
+            if a and min(row) <= (0.2 * len(a) if len(a) >= 8 else 0):
+                out.add((d, i, min(row)))
+    return out
+
+
+def test_leaks_match_a_full_comparison(spark):
+    """Items of one to sixty words, whole or with some words changed, also in repeated rows."""
+    rng = random.Random(12)
+    items = [words(n, 300 + n) for n in (*range(1, 16), 25, 40, 60)] + [None, "", "A  B c"]
+    texts = [None, "", "a b C", items[17]]
+    for k in range(60):
+        item = items[k % 18].split(" ")
+        for _ in range(rng.randint(0, len(item) // 7)):
+            item[rng.randrange(len(item))] = "new"
+        texts.append(f"{words(20, 400 + k)} {' '.join(item)} {words(9, 500 + k)}")
+    docs = spark.createDataFrame([(k, t, None, None, "x") for k, t in enumerate(texts)], DOCS)
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
+    found = decontaminate.find_items(docs.union(docs.limit(4)), benchmark.union(benchmark)).collect()
+    expected = plain_items(texts, items)
+    assert {(r.doc_id, r.item_id, r.edits) for r in found} == expected
+    assert len(found) == len(expected) + sum(d < 4 for d, *_ in expected)
+    dropped = {d for d, i, _ in expected if len((items[i] or "").split()) >= 5}
+    assert {r.doc_id for r in decontaminate.drop_contaminated(docs, benchmark).collect()} == set(range(len(texts))) - dropped
+
+
+def test_one_very_long_item_needs_little_memory():
+    texts = [words(10, k % 500) for k in range(98_000)] + [" ".join(words(100, k) for k in range(200))]
+    tracemalloc.start()
+    index = decontaminate._index(pa.array(texts))
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(index.words.hash) == 1_000_000 and most < 1 << 29
+
+
 def test_archive_gives_back_every_page(spark, tmp_path):
     pages = [(1, "http://a.example/", "<p>é</p>"), (2, None, "<p>é</p>"), (3, "http://b.example/\r\nX: y", None), (4, "u", ""),
              (5, "u", "z" * 5000), (None, "u", "lone")]
@@ -234,6 +282,35 @@ def test_shards_are_even_and_gapless(spark, no_docs):
     assert shards.into_shards(no_docs).count() == 0
 
 
+def test_equal_texts_share_a_shard_if_they_fit(spark):
+    """Groups of copies from two to a whole shard; only the one that is larger than a shard is split."""
+    copies = [1500, 590, 400, 300, 150, 40, 12, *[2] * 200]
+    texts = [words(40, g) for g, n in enumerate(copies) for _ in range(n)] + [None, ""] * 300
+    texts += [words(30 + k % 20, 5000 + k) for k in range(10_000 - len(texts))]
+    rows = [(k, t, None, "x", 5) for k, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows + rows[:2], "doc_id bigint, text string, lang string, Shard string, slot int")
+    found = shards.into_shards(docs).collect()
+    size, groups, slots = Counter(), defaultdict(set), defaultdict(list)
+    for r in found:
+        size[r.shard] += len((r.text or "").encode()) + 1
+        groups[r.text or ""].add(r.shard)
+        slots[r.shard].append(r.slot)
+    assert len(found) == len(rows) + 2 and max(size.values()) <= 1.03 * min(size.values())
+    assert all(sorted(s) == list(range(len(s))) for s in slots.values())
+    assert {text for text, s in groups.items() if len(s) > 1} == {words(40, 0)}
+
+
+def test_each_source_of_a_text_is_mixed_by_itself(spark):
+    rows = [(k, words(10, k), None, source, "x") for source in "abc" for k in range(30)]
+    docs = spark.createDataFrame(rows + [(5, words(10, 5), None, None, "x")], DOCS)
+    taken, mixed = Counter(), Counter()
+    for r in source_mix.mix_sources(docs).collect():
+        taken[r.source] += r.taken
+    for r in source_mix.mixed(docs).collect():
+        mixed[r.source] += 10
+    assert mixed == +taken and len(set(taken.values())) > 2
+
+
 def test_language_model_beats_word_counts_on_unseen_text(spark, no_docs):
     rng = random.Random(3)
     sets = [[f"{k}n{c}" for k in range(30)] for c in "ab"]  # each text's words share an ending
