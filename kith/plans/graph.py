@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kith.operators import ages, circles, common, edges, history
+from kith.operators import ages, circles, common, communities, edges, history
 from kith.operators.intersect import HUB_DEGREE
 from kith.sources import tables
 
@@ -266,3 +266,8 @@ def state_connectedness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How strongly friendships connect each two states."""
     return circles.state_connectedness(tables.friend_lists(spark, tables_dir),
                                        tables.profiles(spark, tables_dir, ["user_id", "state"]))
+
+
+def friend_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Communities whose members are friends with each other far more than with outsiders."""
+    return communities.friend_communities(tables.friend_lists(spark, tables_dir))
