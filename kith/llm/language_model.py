@@ -36,8 +36,8 @@ ADDED = 0.1
 PAIR_TIMES, LOST = 3, 0.75
 #: Gradient steps for the pairs, and the pull of their weights towards zero.
 PAIR_STEPS, PAIR_PRIOR = 20, 1.0
-#: Weights that travel with the tasks: those used most often. All others meet their words in a join.
-SENT_WEIGHTS = 1_000_000
+#: Weights that travel with the tasks at most: those used most often. All others meet their words in a join.
+SENT_WEIGHTS = 400_000
 #: Bits that tell the tasks which of the other weights may exist.
 _BITS = 1 << 25
 _END = np.uint64(1)
@@ -264,17 +264,21 @@ def train_pairs(training: DataFrame, codes: _Codes, counts: np.ndarray, mass: np
 
 
 def _most_used(weights: DataFrame) -> tuple[tuple[np.ndarray, np.ndarray, np.ndarray], DataFrame]:
-    """The SENT_WEIGHTS weights that are used most, as codes and values with the bits of all others; and the others."""
-    top = weights.orderBy(F.desc("used"), "code").limit(SENT_WEIGHTS).toPandas()
-    others, bits = weights.where("false"), np.zeros(_BITS // 64, dtype=np.int64)
-    if len(top) == SENT_WEIGHTS:
-        used, code = float(top["used"].iloc[-1]), int(top["code"].iloc[-1])
-        others = weights.where((F.col("used") < used) | (F.col("used") == used) & (F.col("code") > code))
-        blocks = (others.groupBy(F.floor(F.col("code") % _BITS / 64).alias("block"))
-                  .agg(F.expr("bit_or(shiftleft(1L, int(code % 64)))").alias("bits")).toPandas())
-        bits[blocks["block"]] = blocks["bits"]
-    top = top.sort_values("code")
-    return (top["code"].to_numpy(np.int64), top["weight"].to_numpy(float), bits), others
+    """Up to SENT_WEIGHTS weights that are used most, as codes and values with the bits of all others; and the others."""
+    level = F.floor(4 * F.log2("used"))
+    counts = dict(weights.groupBy(level.alias("level")).count().collect())
+    least, total = max(counts, default=0) + 1, 0
+    for k in sorted(counts, reverse=True):
+        total += counts[k]
+        if total > SENT_WEIGHTS:
+            break
+        least = k
+    sent, others, bits = weights.where(level >= least).select("code", "weight").toPandas(), weights.where(level < least), np.zeros(_BITS // 64, dtype=np.int64)
+    blocks = (others.groupBy(F.floor(F.col("code") % _BITS / 64).alias("block"))
+              .agg(F.expr("bit_or(shiftleft(1L, int(code % 64)))").alias("bits")).toPandas())
+    bits[blocks["block"].astype(np.int64)] = blocks["bits"]
+    sent = sent.sort_values("code")
+    return (sent["code"].to_numpy(np.int64), sent["weight"].to_numpy(float), bits), others
 
 
 def _look_up(feature: np.ndarray, code: np.ndarray, weight: np.ndarray, bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
