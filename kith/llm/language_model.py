@@ -263,6 +263,12 @@ def train_pairs(training: DataFrame, codes: _Codes, counts: np.ndarray, mass: np
             .mapInArrow(_fit_pairs(codes.size, counts, mass), "code bigint, used double, weight double").checkpoint())
 
 
+def _arrays(rows: DataFrame) -> list[np.ndarray]:
+    """The columns of a table of numbers, without a Python object for each row."""
+    table = rows.toArrow()
+    return [table.column(k).to_numpy() for k in range(table.num_columns)]
+
+
 def _most_used(weights: DataFrame) -> tuple[tuple[np.ndarray, np.ndarray, np.ndarray], DataFrame]:
     """Up to SENT_WEIGHTS weights that are used most, as codes and values with the bits of all others; and the others."""
     level = F.floor(4 * F.log2("used"))
@@ -273,12 +279,12 @@ def _most_used(weights: DataFrame) -> tuple[tuple[np.ndarray, np.ndarray, np.nda
         if total > SENT_WEIGHTS:
             break
         least = k
-    sent, others, bits = weights.where(level >= least).select("code", "weight").toPandas(), weights.where(level < least), np.zeros(_BITS // 64, dtype=np.int64)
-    blocks = (others.groupBy(F.floor(F.col("code") % _BITS / 64).alias("block"))
-              .agg(F.expr("bit_or(shiftleft(1L, int(code % 64)))").alias("bits")).toPandas())
-    bits[blocks["block"].astype(np.int64)] = blocks["bits"]
-    sent = sent.sort_values("code")
-    return (sent["code"].to_numpy(np.int64), sent["weight"].to_numpy(float), bits), others
+    others, bits = weights.where(level < least), np.zeros(_BITS // 64, dtype=np.int64)
+    block, found = _arrays(others.groupBy(F.floor(F.col("code") % _BITS / 64).alias("block")).agg(F.expr("bit_or(shiftleft(1L, int(code % 64)))")))
+    bits[block] = found
+    code, weight = _arrays(weights.where(level >= least).select("code", "weight"))
+    order = np.argsort(code)
+    return (code[order], weight[order], bits), others
 
 
 def _look_up(feature: np.ndarray, code: np.ndarray, weight: np.ndarray, bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -349,10 +355,11 @@ def score_documents(docs: DataFrame) -> DataFrame:
                   .groupBy("token").agg(F.sum("n").alias("n"), F.min("tail").alias("tail")).checkpoint())
     total, types = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     top = (vocabulary.where((F.col("n") > total / FREQUENT) | (F.col("token") == int(_END)))
-           .orderBy(F.desc("n"), "token").toPandas())
-    if top.empty:
-        top.loc[0] = int(_END), 0, 0
-    frequent, n, tails = top["token"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(float), top["tail"].to_numpy(int)
+           .orderBy(F.desc("n"), "token").select("token", "n", "tail"))
+    frequent, n, tails = _arrays(top)
+    if not len(frequent):
+        frequent, n, tails = np.array([int(_END)]), np.zeros(1), np.zeros(1, dtype=int)
+    frequent, n = frequent.view(np.uint64), n.astype(float)
     own = np.unique(np.append(frequent[:CLASSES - TAILS - 1], _END))
     class_counts = (training.mapInArrow(_count_classes(own), "history int, kind int, n bigint")
                     .groupBy("history", "kind").agg(F.sum("n").alias("n")).checkpoint())
