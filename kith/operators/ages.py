@@ -11,12 +11,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kith.functions.ages import completed_years
+from kith.functions.ages import DEFAULT_AS_OF, completed_years
 from kith.functions.ranking import global_rank
-from kith.operators.edges import explode_friends
+from kith.operators.edges import adjacency, directed_links, explode_friends
 
 RANK_COLUMNS = ["rank", "user_id", "first_name", "age", "address", "city", "state",
                 "avg_friend_age"]
@@ -199,3 +199,22 @@ def text_keyed_age_report(entries: DataFrame, keyed: DataFrame,
         "user_id",
         *[F.when(both, F.col(c)).alias(c) for c in ("first_name", "age", "address", "city", "state")],
         F.when(both, F.col("_avg")).alias("avg_friend_age"))
+
+
+def birthday_reminders(lists: DataFrame, profiles: DataFrame, as_of: dt.date | None = None, days: int = 7) -> DataFrame:
+    """``user_id, friend_id, first_name, birthday, turns``: birthdays of listed people in the ``days`` from ``as_of``.
+
+    In years without 29 February, people born on it have their birthday on 1 March.
+    """
+    start = as_of or DEFAULT_AS_OF
+    end = start + dt.timedelta(days=days - 1)
+
+    def birthday(year: int) -> Column:
+        return F.date_add(F.make_date(F.lit(year), F.month("birth_date"), F.lit(1)), F.dayofmonth("birth_date") - 1)
+
+    soon = (profiles.select(F.col("user_id").alias("friend_id"), "first_name", "birth_date",
+                            F.explode(F.array(*(birthday(y) for y in range(start.year, end.year + 1)))).alias("birthday"))
+            .where(F.col("birthday").between(F.lit(start), F.lit(end)))
+            .withColumn("turns", F.year("birthday") - F.year("birth_date")).where("turns >= 1"))
+    return (directed_links(adjacency(lists)).join(soon, "friend_id")
+            .select("user_id", "friend_id", "first_name", "birthday", "turns"))

@@ -147,34 +147,3 @@ def follow_counts(changes: DataFrame, delay: dt.timedelta = LATE_AFTER) -> DataF
             .agg(F.sum((F.col("action") == "add").cast("long")).alias("adds"),
                  F.sum((F.col("action") == "remove").cast("long")).alias("removes"))
             .withColumn("net", F.col("adds") - F.col("removes")))
-
-
-def lists_at_requests(requests: DataFrame, lists: DataFrame, changes: DataFrame) -> DataFrame:
-    """``request_id, user_id, friends``: each requested user's list at request time.
-
-    Each request names two users. The counted changes of the requested users
-    are folded into one time-ordered history per ``(user_id, friend_id)``;
-    a request then reads, for each changed pair of its user, the last entry
-    at or before its ``requested_at``. So a request touches one row per
-    changed pair, not one per change, however often a pair flips.
-    """
-    asked = (requests.select("request_id", "requested_at", F.col("user_a").alias("user_id"))
-             .unionByName(requests.select("request_id", "requested_at",
-                                          F.col("user_b").alias("user_id")))
-             .distinct())
-    histories = (counted_changes(changes)
-                 .join(asked.select("user_id").distinct(), "user_id", "left_semi")
-                 .groupBy("user_id", "friend_id")
-                 .agg(F.array_sort(F.collect_list(F.struct("changed_at", "change_id", "action")))
-                      .alias("history")))
-    seen = (asked.join(histories, "user_id")
-            .select("request_id", "user_id", "friend_id",
-                    F.filter("history", lambda h: h["changed_at"] <= F.col("requested_at"))
-                    .alias("before")))
-    winners = (seen.where(F.size("before") > 0)
-               .select("request_id", "user_id", "friend_id",
-                       F.element_at("before", -1).alias("w"))
-               .select("request_id", "user_id", "friend_id", "w.action", "w.changed_at",
-                       "w.change_id"))
-    base = asked.join(lists, "user_id", "left").select("request_id", "user_id", "friends")
-    return apply_winners(base, winners, ["request_id", "user_id"])

@@ -6,11 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kith.operators.edges import known_ids
+from kith.session import ensure_checkpoint_dir
 
 
 def existing_accounts(lists: DataFrame, profiles: DataFrame) -> DataFrame:
-    """``user_id`` of every account with a list row or a profile."""
-    return known_ids(lists, profiles).select("user_id").distinct()
+    """``user_id`` of every account with a list row or a profile.
+
+    It is stored, so that joins with it can split the many rows of one id.
+    """
+    ensure_checkpoint_dir(lists.sparkSession)
+    return known_ids(lists, profiles).select("user_id").distinct().checkpoint()
 
 
 def purge_lists(lists: DataFrame, existing: DataFrame) -> DataFrame:

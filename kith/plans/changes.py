@@ -12,8 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kith.functions.lists import has_entries
-from kith.operators import ages, changes, common, history, purge
+from kith.operators import ages, changes, common, graph_stats, history, purge
 from kith.operators.edges import adjacency
 from kith.operators.intersect import HUB_DEGREE, pair_intersections
 from kith.session import ensure_checkpoint_dir, scratch_path
@@ -146,22 +145,8 @@ def changed_pairs(spark: SparkSession, tables_dir: str,
 
 def pair_lookups_as_of_request(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Answer each pair lookup over the two lists as they stood when it was made."""
-    req = tables.pair_requests(spark, tables_dir)
-    lists = changes.lists_at_requests(req, tables.friend_lists(spark, tables_dir),
-                                      tables.friend_changes(spark, tables_dir))
-    lists = lists.where(has_entries(F.col("friends"))).select(
-        "request_id", "user_id", F.array_compact(F.array_distinct("friends")).alias("nbrs"))
-    r = req.select("request_id", F.least("user_a", "user_b").alias("user_a"),
-                   F.greatest("user_a", "user_b").alias("user_b"))
-    la = lists.toDF("request_id", "user_a", "nbrs_a")
-    lb = lists.toDF("request_id", "user_b", "nbrs_b")
-    joined = r.join(la, ["request_id", "user_a"], "left").join(lb, ["request_id", "user_b"], "left")
-    both = F.col("nbrs_a").isNotNull() & F.col("nbrs_b").isNotNull() & (F.col("user_a") != F.col("user_b"))
-    shared = F.when(both, F.array_sort(F.array_intersect("nbrs_a", "nbrs_b"))).otherwise(
-        F.array().cast("array<bigint>"))
-    return (joined.where(F.col("nbrs_a").isNotNull() | F.col("nbrs_b").isNotNull())
-            .select("request_id", "user_a", "user_b", shared.alias("common"))
-            .withColumn("n_common", F.size("common").cast("long")))
+    return history.lookups_as_of_request(tables.pair_requests(spark, tables_dir), tables.friend_lists(spark, tables_dir),
+                                         tables.friend_changes(spark, tables_dir))
 
 
 def nightly_graph_refresh(spark: SparkSession, tables_dir: str, root: str | None = None,
@@ -225,3 +210,27 @@ def purge_deleted_accounts(spark: SparkSession, tables_dir: str, root: str | Non
         report = report.unionByName(kept.agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("table_name"), "rows", (F.lit(rows.count()) - F.col("rows")).alias("removed")))
     return report
+
+
+def lost_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gaps in the change log, shown by changes that make no sense after the one before."""
+    return history.lost_changes(tables.friend_lists(spark, tables_dir), tables.friend_changes(spark, tables_dir))
+
+
+def friendship_survival(spark: SparkSession, tables_dir: str, until: dt.datetime = history.SURVIVAL_UNTIL) -> DataFrame:
+    """The share of new list entries that still stand after each number of days."""
+    return history.friendship_survival(tables.friend_lists(spark, tables_dir), tables.friend_changes(spark, tables_dir), until)
+
+
+def friend_news(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Store every user's news page, the latest entries that the people they list have added, and return it."""
+    out = _root(spark, root, "friend_news")
+    lists, log = tables.friend_lists(spark, tables_dir), tables.friend_changes(spark, tables_dir)
+    return stored(history.friend_news(lists, log), f"{out}/news", lists, log)
+
+
+def recommendation_hits(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """How many of the people suggested at each rank users then added."""
+    recommended = graph_stats.friend_recommendations(tables.friend_lists(spark, tables_dir),
+                                                     tables.profiles(spark, tables_dir, ["user_id"]), k)
+    return history.recommendation_hits(recommended, tables.friend_changes(spark, tables_dir))

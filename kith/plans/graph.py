@@ -7,6 +7,7 @@ returns a lazy DataFrame; nothing is collected to the driver.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,8 @@ from kith.sources import tables
 DEFAULT_PAIR_USER = 1000003
 #: The default partner is the first listed user after the celebrity accounts.
 DEFAULT_PARTNER_AFTER = 1000213
+#: Celebrity accounts, which are known to be genuine.
+GENUINE_USERS = (1000003, 1000019, 1000057, 1000111, 1000213)
 
 
 def default_pair(spark: SparkSession, tables_dir: str) -> tuple[int, int | None]:
@@ -271,3 +274,15 @@ def state_connectedness(spark: SparkSession, tables_dir: str) -> DataFrame:
 def friend_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Communities whose members are friends with each other far more than with outsiders."""
     return communities.friend_communities(tables.friend_lists(spark, tables_dir))
+
+
+def trust_scores(spark: SparkSession, tables_dir: str, genuine: Sequence[int] = GENUINE_USERS) -> DataFrame:
+    """How much trust reaches each user from accounts known to be genuine: little points to a fake."""
+    from kith.operators import iterative
+    return iterative.trust_scores(tables.friend_lists(spark, tables_dir), genuine)
+
+
+def birthday_reminders(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Birthdays that people on each user's list have in the week from ``as_of``."""
+    return ages.birthday_reminders(tables.friend_lists(spark, tables_dir),
+                                   tables.profiles(spark, tables_dir, ["user_id", "first_name", "birth_date"]), as_of)

@@ -4,6 +4,7 @@ operator for the top pairs, and scans that read only the columns they need."""
 import pytest
 
 from kith.operators import common
+from kith.operators.purge import existing_accounts, purge_rows
 from kith.plans import changes, estimates, graph, text_reports
 
 
@@ -63,3 +64,22 @@ def test_top_pairs_of_small_graphs(spark):
     for k in (1, 3, 6, 10):
         assert common.top_reciprocal_pairs(lists, k).collect() == common.top_pairs(common.common_friends(lists), k).collect()
     assert common.top_reciprocal_pairs(lists.limit(0)).count() == 0
+
+
+def test_join_on_a_hot_account_is_split(spark):
+    """A third of the rows name one account; the join with the accounts must not leave them to one task."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k"}
+    before = {name: spark.conf.get(name) for name in settings}
+    rows = (spark.range(0, 200_000, numPartitions=16)
+            .selectExpr("IF(id % 3 = 0, 7, id % 5000) AS friend_id", "id AS change_id"))
+    lists = spark.range(5000).selectExpr("id AS user_id", "array(id + 1) AS friends")
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        kept = purge_rows(rows, existing_accounts(lists, lists.select("user_id")), "friend_id")
+        assert len(kept.collect()) == 200_000
+        assert "skew=true" in plan_text(kept)
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
