@@ -165,7 +165,8 @@ def linked_texts(docs: DataFrame, similarity: float = SIMILARITY, recall: float
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
-    # A pair that is split DEPTH times meets with this chance in one run; most pairs are split once.
+    # The chance to meet in one run for a pair that is split three times. Most pairs are split once. In
+    # very large families some are split up to DEPTH times; these mostly meet through other members.
     run_count = max(1, math.ceil(math.log(1 - recall) / math.log(1 - similarity ** 3)))
     texts = docs.select(_text_key("text").alias("text_key"), "text").where("text_key is not null")
     signed_texts = (texts.mapInArrow(_sign(run_count), "text_key binary, sketch binary, paths array<bigint>")
@@ -175,7 +176,7 @@ def linked_texts(docs: DataFrame, similarity: float = SIMILARITY, recall: float
     loose = None
     for depth in range(DEPTH):
         split = open_sets.withColumn("bucket", F.get("paths", F.lit(depth)))
-        sizes = split.groupBy("bucket").count().where("count > 1")
+        sizes = split.groupBy("bucket").count().where("count > 1").checkpoint()  # stored, so that the join can split a large bucket
         met = split.join(sizes, "bucket").checkpoint()
         small = (met.where(F.col("count") <= BUCKET).select("text_key", "bucket")
                  .join(signed_texts.select("text_key", "sketch"), "text_key")
@@ -189,9 +190,10 @@ def linked_texts(docs: DataFrame, similarity: float = SIMILARITY, recall: float
         centre = split.groupBy("bucket").agg(F.min("text_key").alias("a"))
         loose = loose.union(split.join(centre, "bucket").select("a", F.col("text_key").alias("b")))
     groups = components(loose)
-    members = (texts.join(groups, texts.text_key == groups.node).select("text_key", "component", "text")
-               .dropDuplicates(["text_key"]).checkpoint())
-    parts = members.groupBy("component").agg(F.ceil(F.sum(F.octet_length("text")) / BLOCK_BYTES).cast("int").alias("parts"))
+    # Copies of a text are dropped where they lie, before any of them are moved.
+    members = (texts.dropDuplicates(["text_key"]).join(groups.withColumnRenamed("node", "text_key"), "text_key")
+               .select("text_key", "component", "text").checkpoint())
+    parts = members.groupBy("component").agg(F.ceil(F.sum(F.octet_length("text")) / BLOCK_BYTES).cast("int").alias("parts")).checkpoint()
     dealt = (members.join(parts, "component").withColumn("part", F.pmod(F.xxhash64("text_key"), "parts").cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
              .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")}))
@@ -217,7 +219,8 @@ def classes(docs: DataFrame, similarity: float = SIMILARITY, recall: float = REC
     copies = keyed.where("text_key is not null").groupBy("text_key").agg(F.min("doc_id").alias("first"), F.count("*").alias("n_copies"))
     texts = copies.join(linked, "text_key", "left").withColumn("component", F.coalesce("component", "text_key"))
     named = texts.groupBy("component").agg(F.min("first").alias("class_id"))
-    return (keyed.join(texts.join(named, "component"), "text_key", "left")
+    described = texts.join(named, "component").checkpoint()  # stored, so that the join can split the copies of one text
+    return (keyed.join(described, "text_key", "left")
             .select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"),
                     F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("n_copies", F.lit(1)).alias("n_copies")))
 
@@ -225,16 +228,19 @@ def classes(docs: DataFrame, similarity: float = SIMILARITY, recall: float = REC
 def keep_one(docs: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
     """The rows of ``docs`` without near-duplicates: one document of each class stays.
 
-    It is a document of the text with the least ``doc_id``. Rows without words all stay.
+    It is the one with the least ``doc_id``, or with none if all are null. Rows without words all stay.
     """
     rows = docs.select(F.struct("*").alias("_row"), F.col("doc_id").alias("_id"),
                        F.when(F.col("text").rlike(r"[^\x20\x09-\x0D]"), _text_key("text")).alias("text_key"))
     linked = linked_texts(docs.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")), similarity, recall)
-    first = rows.where("text_key is not null").groupBy("text_key").agg(F.min(F.struct(F.col("_id").isNull(), "_id")).alias("first"))
+    place = F.struct(F.col("_id").isNull().alias("unnamed"), "_id")
+    first = rows.where("text_key is not null").groupBy("text_key").agg(F.min(place).alias("first"))
     texts = first.join(linked, "text_key", "left").withColumn("component", F.coalesce("component", "text_key"))
-    kept = texts.groupBy("component").agg(F.min_by("text_key", F.struct("first", "text_key")).alias("text_key")).select("text_key")
-    return (rows.where("text_key is not null").join(kept, "text_key", "left_semi")
-            .withColumn("_at", F.xxhash64("_id")).dropDuplicates(["text_key"])
+    kept = texts.groupBy("component").agg(F.min(F.struct("first", "text_key")).alias("kept")).select(
+        F.col("kept.text_key").alias("text_key"), F.to_json(F.col("kept.first")).alias("_at"))
+    # Joined by document too, so that the copies of one text are spread over tasks.
+    placed = rows.where("text_key is not null").withColumn("_at", F.to_json(place))
+    return (placed.join(kept, ["text_key", "_at"], "left_semi").dropDuplicates(["text_key"])
             .select("_row.*").unionByName(rows.where("text_key is null").select("_row.*")))
 
 

@@ -48,7 +48,8 @@ def write_archive(pages: DataFrame, path: str, min_revisit_bytes: int = MIN_REVI
     captured.select("digest", "payload").dropDuplicates(["digest"]).write.parquet(f"{path}/payloads")
     records = captured.select("page_id", "url", "digest", F.length("payload").alias("n"), base32_sha1(F.col("payload")).alias("sha1"),
                               F.monotonically_increasing_id().alias("copy")).checkpoint()
-    last = records.groupBy("digest").agg(F.max(F.struct("page_id", "copy")).alias("last"))
+    # stored, so that the join can split the many records of one payload
+    last = records.groupBy("digest").agg(F.max(F.struct("page_id", "copy")).alias("last")).checkpoint()
     typed = records.join(last, "digest").withColumn(
         "revisit", (F.col("n") >= min_revisit_bytes) & (F.col("copy") != F.col("last.copy")))
 

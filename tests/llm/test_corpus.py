@@ -132,6 +132,15 @@ def test_near_duplicates_match_brute_force(spark, monkeypatch, limits):
     assert kept == set(parent)
 
 
+def test_one_of_repeated_and_unnamed_rows_stays(spark):
+    base = words(60, 9)
+    rows = [("b", base), ("a", changed(base, 30)), ("a", changed(base, 30)), (None, base), (None, None), ("c", " "), (None, words(60, 10))]
+    docs = spark.createDataFrame(rows, "doc_id string, text string")
+    assert sorted(map(tuple, shingle_join.keep_one(docs).collect()), key=repr) == sorted((rows[1], *rows[4:]), key=repr)
+    assert shingle_join.keep_one(docs.limit(0)).count() == 0
+    assert shingle_join.classes(docs.limit(0)).count() == 0
+
+
 def test_repeated_passage_goes_but_for_its_first_place(spark, no_docs):
     def sentences(n, seed):
         return " ".join(words(8, seed * 100 + k).capitalize() + "." for k in range(n))
