@@ -32,8 +32,8 @@ BUCKET = 500
 DEPTH = 6
 #: Agreement of two sketches from which on a pair goes to the exact comparison.
 LOOSE = 0.12
-#: Bytes of text that one task of the exact comparison holds of each side.
-BLOCK_BYTES = 4 << 20
+#: Bytes of text, and texts, that one group of the exact comparison holds of each side.
+BLOCK_BYTES, BLOCK_TEXTS = 4 << 20, 500
 
 
 def _shingles(words) -> tuple[np.ndarray, np.ndarray]:
@@ -193,11 +193,13 @@ def linked_texts(docs: DataFrame, similarity: float = SIMILARITY, recall: float
     # Copies of a text are dropped where they lie, before any of them are moved.
     members = (texts.dropDuplicates(["text_key"]).join(groups.withColumnRenamed("node", "text_key"), "text_key")
                .select("text_key", "component", "text").checkpoint())
-    parts = members.groupBy("component").agg(F.ceil(F.sum(F.octet_length("text")) / BLOCK_BYTES).cast("int").alias("parts")).checkpoint()
+    parts = members.groupBy("component").agg(F.greatest(
+        F.ceil(F.sum(F.octet_length("text")) / BLOCK_BYTES), F.ceil(F.count("*") / BLOCK_TEXTS)).cast("int").alias("parts")).checkpoint()
     dealt = (members.join(parts, "component").withColumn("part", F.pmod(F.xxhash64("text_key"), "parts").cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
              .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")}))
-    found = (dealt.groupBy("component", "low", "high").applyInArrow(_compare_exactly(similarity), "a binary, b binary, links bigint")
+    # Dealt by all three columns: the join would leave all blocks of a component in one task.
+    found = (dealt.repartition("component", "low", "high").groupBy("component", "low", "high").applyInArrow(_compare_exactly(similarity), "a binary, b binary, links bigint")
              .checkpoint())
     return (components(found.where("a != b")).withColumnRenamed("node", "text_key")
             .join(found.groupBy(F.col("a").alias("text_key")).agg(F.sum("links").alias("n_links")), "text_key"))
