@@ -41,6 +41,15 @@ TEMPLATES = (
     ("MPL-1.1", "Mozilla Public License Version 1.1"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("MPL-2.0", "Mozilla Public License Version 2.0"),
+    ("EPL-1.0", "Eclipse Public License - v 1.0"),
+    ("EPL-2.0", "Eclipse Public License - v 2.0"),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0"),
+    ("BSL-1.0", "Boost Software License - Version 1.0 - August 17th, 2003"),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("CC0-1.0", "CC0 1.0 Universal"),
+    ("CC0-1.0", "To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring rights "
+                "to this software to the public domain worldwide."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
@@ -96,11 +105,36 @@ def _key_terms(rows, cosine: float) -> list[str]:
     return sorted(keys)
 
 
+def _stretches(line: Column, templates, keys: set[str]) -> Column:
+    """The stretches of a long line where a notice may stand, as an array of texts.
+
+    One key term of each notice, its longest, says where the notice would begin and end.
+    """
+    places = {}
+    for _, text in templates:
+        terms = re.findall(TERM, text.lower())
+        key = max(keys & set(terms), key=lambda t: (len(t), t))
+        places.setdefault(key, set()).update((k, len(terms)) for k, t in enumerate(terms) if t == key)
+    spots = F.create_map(*(x for key, found in sorted(places.items()) for x in (
+        F.lit(key), F.array(*(F.struct(F.lit(before).alias("before"), F.lit(n).alias("n")) for before, n in sorted(found))))))
+
+    def around(terms: Column, at: Column) -> Column:
+        fitting = F.filter(F.element_at(spots, F.get(terms, at)), lambda spot: spot["before"] <= at)
+        return F.transform(fitting, lambda spot: F.array_join(F.slice(terms, at - spot["before"] + 1, spot["n"]), " "))
+
+    def stretches(terms: Column) -> Column:
+        keyed = F.filter(F.transform(terms, lambda x, i: F.when(x.isin(*places), i)), lambda i: i.isNotNull())
+        return F.flatten(F.transform(keyed, lambda at: around(terms, at)))
+
+    # an array of one, so that the line is split into terms only once
+    return F.flatten(F.transform(F.array(F.regexp_extract_all(line, F.lit(TERM), F.lit(0))), stretches))
+
+
 def find_notices(files: DataFrame, templates=TEMPLATES, cosine: float = COSINE) -> DataFrame:
     """``path, license, cosine``: the best licence notice in each file that has one.
 
-    Every line of a file, and every run of up to WRAPPED short lines, is compared with
-    every notice by the cosine of their TF-IDF vectors; it must have the terms that name
+    Every line of a file, every run of up to WRAPPED short lines, and in longer lines every
+    stretch where a notice may stand, is compared with every notice by the cosine of their TF-IDF vectors; it must have the terms that name
     the notice's licence and version. An SPDX line counts as a perfect
     match and goes first; its licence expression is returned as it is written. Other ties
     go to the licence that comes first by name.
@@ -109,18 +143,23 @@ def find_notices(files: DataFrame, templates=TEMPLATES, cosine: float = COSINE)
     spark = files.sparkSession
     notices = spark.createDataFrame(rows, "notice int, license string, term string, share double, needed int")
     weights = spark.createDataFrame(list(idf.items()), "term string, idf double")
-    has_key = rf"(?<![a-z0-9])({'|'.join(_key_terms(rows, cosine))})(?![a-z0-9])"
+    keys = _key_terms(rows, cosine)
+    has_key = rf"(?<![a-z0-9])({'|'.join(keys)})(?![a-z0-9])"
     lines = F.filter(F.split(F.lower("text"), r"[\r\n]+"), lambda x: x.rlike(TERM))
     short = F.transform("lines", lambda x: F.length(x) <= LINE_CHARS)
 
     def wrapped(n: int) -> Column:
         """Each run of ``n`` short lines as one; null where a line is longer."""
         return F.transform("lines", lambda x, i: F.when(
-            (i + n <= F.size("lines")) & F.forall(F.slice("short", i + 1, n), lambda y: y), F.array_join(F.slice("lines", i + 1, n), " ")))
+            (i + n <= F.size("lines")) & F.forall(F.slice("short", i + 1, n), lambda y: y), F.array_join(F.slice("lines", i + 1, n), "\n")))
 
     lines = (files.where(F.lower("text").rlike(has_key)).select("path", lines.alias("lines")).withColumn("short", short)
              .select("path", F.explode(F.array_distinct(F.concat("lines", *(wrapped(n) for n in range(2, WRAPPED + 1))))).alias("line"))
-             .where(F.col("line").rlike(has_key)).distinct())
+             .where(F.col("line").rlike(has_key)))
+    # lines joined by wrapped() have line breaks
+    is_long = (F.length("line") > LINE_CHARS) & ~F.col("line").contains("\n")
+    stretches = F.when(is_long, _stretches(F.col("line"), templates, set(keys))).otherwise(F.array().cast("array<string>"))
+    lines = lines.select("path", F.explode(F.concat(F.array("line"), stretches)).alias("line")).distinct()
     terms = (lines.select("path", "line", F.explode(F.regexp_extract_all("line", F.lit(TERM), F.lit(0))).alias("term"))
              .groupBy("path", "line", "term").agg(F.count("*").alias("n")))
     weighted = (terms.join(F.broadcast(weights), "term", "left")

@@ -199,8 +199,9 @@ def linked_texts(docs: DataFrame, similarity: float = SIMILARITY, recall: float
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
              .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")}))
     # Dealt by all three columns: the join would leave all blocks of a component in one task.
-    found = (dealt.repartition("component", "low", "high").groupBy("component", "low", "high").applyInArrow(_compare_exactly(similarity), "a binary, b binary, links bigint")
-             .checkpoint())
+    block = ["component", "low", "high"]
+    found = (dealt.repartition(*block).groupBy(*block)
+             .applyInArrow(_compare_exactly(similarity), "a binary, b binary, links bigint").checkpoint())
     return (components(found.where("a != b")).withColumnRenamed("node", "text_key")
             .join(found.groupBy(F.col("a").alias("text_key")).agg(F.sum("links").alias("n_links")), "text_key"))
 

@@ -276,6 +276,24 @@ def test_license_is_found_in_standard_headers_and_texts(spark):
     assert {r.path: r.license for r in licenses.scan_licenses(df).collect()} == {path: name for path, (_, name) in texts.items()}
 
 
+def test_license_is_found_inside_long_lines(spark):
+    mit = ("Copyright (c) 2020 A. Person. Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+           "documentation files, to deal in the Software without restriction, subject to the following conditions: the notice shall be included.")
+    bsd = ("Copyright (c) 2020, A. Person. All rights reserved. Redistribution and use in source and binary forms, with or without modification, are "
+           "permitted provided that the following conditions are met: redistributions of source code must retain the above copyright notice.")
+    clause = (" Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from "
+              "this software without specific prior written permission.")
+    rest = words(60, 5)
+    texts = {"a": (mit, "MIT"), "b": (bsd, "BSD-2-Clause"), "c": (bsd + clause, "BSD-3-Clause"),
+             "d": (f"{rest} This is free and unencumbered software released into the public domain. {rest}", "Unlicense"),
+             "e": (f"{rest} Distributed under the Boost Software License, Version 1.0. {rest}", "BSL-1.0"),
+             "f": (f"{rest} Licensed under the Apache License, Version 2.0 {rest}", "Apache-2.0"),
+             "g": ("Eclipse Public License - v 2.0", "EPL-2.0"), "h": ("Creative Commons Legal Code\n\nCC0 1.0 Universal\n", "CC0-1.0"),
+             "i": (f"{rest} a license to drive is not permission to race {rest}", None), "j": ("license " * 20_000, None)}
+    df = spark.createDataFrame([(k, path, text) for k, (path, (text, _)) in enumerate(texts.items())], "doc_id bigint, path string, text string")
+    assert {r.path: r.license for r in licenses.scan_licenses(df).collect()} == {path: name for path, (_, name) in texts.items()}
+
+
 def test_shards_are_even_and_gapless(spark, no_docs):
     copied = words(50, 1)
     docs = spark.createDataFrame([(k, copied if k % 3 == 0 else words(20 + k % 60, k), None, None, "x") for k in range(3000)]
