@@ -7,11 +7,10 @@ is handled in ``foreachBatch`` and committed once under ``batch-<id>``
 its output already committed and does nothing, so no change is lost or
 applied twice.
 
-* ``stream_friend_lists`` keeps, per ``(user_id, friend_id)``, the winning
-  change (latest ``changed_at``, then ``change_id``) in Spark's state store
-  through a streaming aggregation, and emits updated winners each batch.
-  Late rows are applied by event time, never dropped, which is why the state
-  is not bounded by a watermark.
+* ``stream_friend_lists`` stores the counted changes of each batch. The winner of
+  each ``(user_id, friend_id)`` (latest ``changed_at``, then ``change_id``) is the
+  same in whatever order changes arrive, so it is found once, when they are merged
+  into the lists. No state is kept between batches, and late rows are never dropped.
 * ``stream_follow_counts`` judges each row against the watermark at its
   arrival: the largest event time of everything that arrived strictly
   before it, minus one hour. The running maximum is carried from batch to
@@ -38,10 +37,12 @@ from kith.sources.committed import committed_children, stored, write_once
 
 CHANGE_SCHEMA = ("change_id bigint, user_id bigint, friend_id bigint, action string, "
                  "changed_at timestamp, received_at timestamp, device string")
+#: Bytes of the files that one micro-batch reads: a batch costs seconds, however small it is.
+BATCH_SIZE = 512 << 20
 
 
-def change_stream(spark: SparkSession, tables_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """The change log as a stream, one file per micro-batch.
+def change_stream(spark: SparkSession, tables_dir: str, batch_size: int = BATCH_SIZE) -> DataFrame:
+    """The change log as a stream, with files of about ``batch_size`` bytes in all per micro-batch.
 
     The table may be one file or a folder of files; a glob makes the file
     source accept either.
@@ -49,12 +50,12 @@ def change_stream(spark: SparkSession, tables_dir: str, files_per_batch: int = 1
     path = tables.table_path(tables_dir, tables.FRIEND_CHANGES)
     pattern = path[:-1] + "[" + path[-1] + "]"
     return (spark.readStream.schema(CHANGE_SCHEMA)
-            .option("maxFilesPerTrigger", files_per_batch)
+            .option("maxBytesPerTrigger", batch_size)
             .parquet(pattern))
 
 
-def _run(stream: DataFrame, handler, checkpoint: str, mode: str = "append") -> None:
-    query = (stream.writeStream.outputMode(mode).foreachBatch(handler)
+def _run(stream: DataFrame, handler, checkpoint: str) -> None:
+    query = (stream.writeStream.foreachBatch(handler)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
@@ -66,20 +67,16 @@ def stream_friend_lists(spark: SparkSession, tables_dir: str, root: str | None =
     ensure_checkpoint_dir(spark)
     out = root.rstrip("/") if root else scratch_path(spark, "stream_friend_lists")
     stream = source if source is not None else change_stream(spark, tables_dir)
-    winners = (changes.counted_changes(stream)
-               .groupBy("user_id", "friend_id")
-               .agg(F.max(F.struct("changed_at", "change_id", "action")).alias("w")))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_once(batch, f"{out}/winners/batch-{batch_id:012d}")
+        counted = changes.counted_changes(batch).select("user_id", "friend_id", "action", "changed_at", "change_id")
+        write_once(counted, f"{out}/changes/batch-{batch_id:012d}")
 
-    _run(winners, handle, f"{out}/checkpoint", mode="update")
-    parts = committed_children(spark, f"{out}/winners")
+    _run(stream, handle, f"{out}/progress")
+    parts = committed_children(spark, f"{out}/changes")
     lists = tables.friend_lists(spark, tables_dir)
     if parts:
-        latest = (spark.read.parquet(*parts).groupBy("user_id", "friend_id")
-                  .agg(F.max("w").alias("w"))
-                  .select("user_id", "friend_id", "w.action", "w.changed_at", "w.change_id"))
+        latest = changes.winning_changes(spark.read.parquet(*parts))
         merged = changes.apply_winners(lists, latest)
     else:
         merged = lists.select("user_id", F.coalesce("friends", F.array().cast("array<bigint>"))
