@@ -15,9 +15,10 @@ applied twice.
   arrival: the largest event time of everything that arrived strictly
   before it, minus one hour. The running maximum is carried from batch to
   batch as a one-row table; within a batch it is a distributed prefix
-  maximum. A change is counted once, by its first copy, unless that copy is
-  late; earlier batches' change ids are remembered so that a later copy is
-  never counted again.
+  maximum. Each batch stores the first copy of its changes. A change is counted
+  once, by its first copy in the earliest batch, unless that copy is late.
+
+The work of a batch depends on its own rows only, not on how many came before.
 """
 
 from __future__ import annotations
@@ -29,11 +30,10 @@ from pyspark.sql import functions as F
 
 from kith.functions.ranking import max_before
 from kith.functions.scalars import with_scalars
-from kith.functions.times import utc_hour_start
 from kith.operators import changes
 from kith.session import ensure_checkpoint_dir, scratch_path
 from kith.sources import tables
-from kith.sources.committed import committed_children, stored, write_once
+from kith.sources.committed import committed_attempt, committed_children, stored, write_once
 
 CHANGE_SCHEMA = ("change_id bigint, user_id bigint, friend_id bigint, action string, "
                  "changed_at timestamp, received_at timestamp, device string")
@@ -95,41 +95,30 @@ def stream_follow_counts(spark: SparkSession, tables_dir: str, root: str | None
     delay_sql = F.expr(f"INTERVAL {int(delay.total_seconds())} SECONDS")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        tag = f"batch-{batch_id:012d}"
-        if (committed_children(spark, f"{out}/counts")
-                and any(p.split("/")[-2] == tag for p in committed_children(spark, f"{out}/counts"))):
-            return
-        states = committed_children(spark, f"{out}/high_water")
-        prior = [p for p in states if p.split("/")[-2] < tag]
-        if prior:
-            before = spark.read.parquet(*prior).agg(F.max("high_water").alias("carried"))
-        else:
-            before = spark.range(1).select(F.lit(None).cast("timestamp").alias("carried"))
-        rows = batch.withColumn("event", changes.event_time()).checkpoint(eager=True)
+        water = out + "/high_water/batch-{:012d}"
+        known = committed_attempt(spark, water.format(batch_id - 1))
+        before = (spark.read.parquet(known) if known else spark.range(1).select(F.lit(None).cast("timestamp").alias("high_water"))
+                  ).select(F.col("high_water").alias("carried"))
+        rows = batch.select("change_id", "friend_id", "action", "changed_at", "received_at", changes.event_time().alias("event"))
         seen = with_scalars(max_before(rows, "received_at", "event", "_in_batch"), before)
         watermark = F.greatest("_in_batch", "carried") - delay_sql
         flagged = seen.withColumn("late", F.coalesce(F.col("changed_at") < watermark, F.lit(False)))
-        first = (flagged.groupBy("change_id")
-                 .agg(F.min_by(F.struct("friend_id", "action", "changed_at", "late"),
-                               F.col("received_at")).alias("c"))
-                 .select("change_id", "c.*"))
-        old_ids = [p for p in committed_children(spark, f"{out}/seen_ids")
-                   if p.split("/")[-2] < tag]
-        if old_ids:
-            first = first.join(spark.read.parquet(*old_ids), "change_id", "left_anti")
-        counts = (first.where(~F.col("late"))
-                  .groupBy("friend_id", utc_hour_start(F.col("changed_at")).alias("window_start"))
-                  .agg(F.sum((F.col("action") == "add").cast("long")).alias("adds"),
-                       F.sum((F.col("action") == "remove").cast("long")).alias("removes")))
-        write_once(rows.select("change_id").distinct(), f"{out}/seen_ids/{tag}")
-        write_once(rows.agg(F.max("event").alias("high_water")), f"{out}/high_water/{tag}")
-        write_once(counts, f"{out}/counts/{tag}")
-
-    _run(stream, handle, f"{out}/checkpoint")
-    parts = committed_children(spark, f"{out}/counts")
+        first = _first_copies(flagged.withColumn("batch", F.lit(batch_id).cast("long")))
+        write_once(first, f"{out}/first_copies/batch-{batch_id:012d}")
+        highest = with_scalars(rows.agg(F.max("event").alias("own")), before)
+        write_once(highest.select(F.greatest("own", "carried").alias("high_water")), water.format(batch_id))
+
+    _run(stream, handle, f"{out}/progress")
+    parts = committed_children(spark, f"{out}/first_copies")
     if not parts:
         return spark.createDataFrame([], "friend_id bigint, window_start timestamp, adds bigint, "
                                          "removes bigint, net bigint")
-    return (spark.read.parquet(*parts).groupBy("friend_id", "window_start")
-            .agg(F.sum("adds").alias("adds"), F.sum("removes").alias("removes"))
-            .withColumn("net", F.col("adds") - F.col("removes")))
+    return changes.hourly_counts(_first_copies(spark.read.parquet(*parts)).where(~F.col("late")))
+
+
+def _first_copies(rows: DataFrame) -> DataFrame:
+    """The copy of each change that arrived first: in the earliest batch, then by ``received_at``."""
+    return (rows.groupBy("change_id")
+            .agg(F.min_by(F.struct("batch", "received_at", "friend_id", "action", "changed_at", "late"),
+                          F.struct("batch", "received_at")).alias("c"))
+            .select("change_id", "c.*"))

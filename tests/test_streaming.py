@@ -35,7 +35,7 @@ def _source(spark, folder):
             .option("recursiveFileLookup", "true").parquet(f"{folder}/friend_changes.parquet"))
 
 
-@pytest.mark.parametrize("job", [streaming.stream_friend_lists])
+@pytest.mark.parametrize("job", [streaming.stream_friend_lists, streaming.stream_follow_counts])
 def test_batches_keep_no_state_and_small_files_share_one(spark, odd, tmp_path, job):
     """The cost of a batch must not grow with the changes before it, nor the number of batches with that of files."""
     tables.friend_lists(spark, odd).write.parquet(f"{tmp_path}/in/friend_lists.parquet")
@@ -43,6 +43,7 @@ def test_batches_keep_no_state_and_small_files_share_one(spark, odd, tmp_path, j
     job(spark, f"{tmp_path}/in", root=f"{tmp_path}/out")
     batches = [p.name for p in tmp_path.glob("out/*/commits/*") if p.name.isdigit()]
     assert len(batches) == 1 and not list(tmp_path.glob("out/*/state"))
+    assert not (tmp_path / "out/seen_ids").exists()
 
 
 def test_follow_counts_over_batches(spark, odd, split_log):
