@@ -3,11 +3,21 @@
 ``G`` is the undirected graph of reciprocal links (both users list each
 other). Triangle counts reuse the degree-aware pair intersection, so a hub's
 neighbour list is never copied once per edge.
+
+Reach and suggestions need each list at everyone who lists its owner. Users are dealt
+into blocks, and a list is sent once to every block that needs it, as an array; the
+two-step paths themselves exist only while one user is worked on. A hub's list is
+merged once for all users of a block who list the same hubs.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kith.functions.lists import distinct_ids
@@ -53,139 +63,112 @@ def clustering_coefficient(lists: DataFrame, hub_degree: int = HUB_DEGREE) -> Da
                       F.when(d >= 2, 2.0 * F.col("triangles") / (d * (d - 1))).alias("coefficient"))
 
 
-#: Two-step paths an intermediary may open before its list is treated as a hub.
+#: Two-step paths a list may open in a block before its owner is treated as a hub.
 PATH_BUDGET = 1 << 16
+#: Users whose answers one group works out.
+BLOCK_USERS = 8192
+
+
+def _own_lists(lists: DataFrame) -> DataFrame:
+    """``user_id, ids``: the distinct ids of each list that has any."""
+    return lists.select("user_id", distinct_ids(F.col("friends")).alias("ids")).where(F.size("ids") > 0)
 
 
-def _path_hubs(full: DataFrame, path_budget: int) -> DataFrame:
-    """``w``: ids whose two-step paths (times listed × own list size) exceed the budget."""
-    listed_by = (full.select(F.explode(F.array_remove("ids", F.col("user_id"))).alias("w"))
-                 .groupBy("w").agg(F.count(F.lit(1)).alias("n_in")))
-    return (full.select(F.col("user_id").alias("w"), F.size("ids").alias("w_size"))
-            .join(listed_by, "w")
-            .where(F.col("n_in") * F.col("w_size") > F.lit(path_budget))
-            .select("w", F.lit(True).alias("is_hub")))
+def _in_blocks(full: DataFrame, reached: DataFrame, answer: Callable[[pa.Table], pa.Table], schema: str,
+               block_users: int) -> DataFrame:
+    """``answer`` for blocks of the users of ``full``, each with all lists of ``reached`` that they list."""
+    blocks = math.ceil(full.count() / block_users) or 1
+    placed = full.select(F.pmod(F.xxhash64("user_id"), F.lit(blocks)).alias("block"), "user_id", "ids")
+    needed = placed.select("block", F.explode(F.array_remove("ids", F.col("user_id"))).alias("user_id")).distinct()
+    sent = needed.join(reached, "user_id").select("block", "user_id", "ids", F.lit(False).alias("asks"))
+    return placed.withColumn("asks", F.lit(True)).unionByName(sent).groupBy("block").applyInArrow(answer, schema)
 
 
-def two_hop_reach(lists: DataFrame, path_budget: int = PATH_BUDGET) -> DataFrame:
-    """``user_id, one_hop, two_hop``: distinct ids reached in one or two steps.
+def _each_user(table: pa.Table, path_budget: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, tuple[np.ndarray, np.ndarray]]]:
+    """For each user of a block: id, sorted own list, all entries of the ordinary lists reached, and those of hubs' lists.
 
-    Exact. Steps through ordinary friends are enumerated. A hub (a friend
-    whose listers times list length exceed ``path_budget``) is never expanded
-    once per lister:
-    the part of a user's reach that comes through hubs is the union of the
-    lists of the hubs they list, whose size is computed once per distinct set
-    of hubs; ids reached both ways are found by probing the hubs' links.
+    The latter come as distinct ids with how many of the hubs list each. Users who list
+    the same hubs follow each other and share one such pair.
     """
-    full = (lists.select("user_id", distinct_ids(F.col("friends")).alias("ids"))
-            .where(F.size("ids") > 0))
-    hubs = _path_hubs(full, path_budget)
-    first = (full.select("user_id", F.explode(F.array_remove("ids", F.col("user_id"))).alias("w"))
-             .join(hubs, "w", "left"))
-    is_hub = F.coalesce(F.col("is_hub"), F.lit(False))
-    hub_of = first.where(is_hub).select("user_id", F.col("w").alias("h"))
-    entries = full.select(F.col("user_id").alias("w"), F.explode("ids").alias("x"))
-    hub_links = (full.join(hubs.withColumnRenamed("w", "user_id"), "user_id")
-                 .select(F.col("user_id").alias("h"), F.explode("ids").alias("x")))
-
-    near = (first.select("user_id", F.col("w").alias("x"))
-            .unionByName(first.where(~is_hub).select("user_id", "w").join(entries, "w")
-                         .select("user_id", "x"))
-            .where(F.col("x") != F.col("user_id")).distinct())
-    covered = (near.join(hub_of, "user_id").join(hub_links, ["h", "x"], "left_semi")
-               .select("user_id", "x").distinct())
-    near_only = (near.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_near"))
-                 .join(covered.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_covered")),
-                       "user_id", "left"))
-
-    hub_sets = hub_of.groupBy("user_id").agg(F.array_sort(F.collect_list("h")).alias("hubs"))
-    set_sizes = (hub_sets.select("hubs").distinct()
-                 .select("hubs", F.explode("hubs").alias("h")).join(hub_links, "h")
-                 .select("hubs", "x").distinct()
-                 .groupBy("hubs").agg(F.count(F.lit(1)).alias("n_hub")))
-    self_reached = (hub_of.join(hub_links.withColumnRenamed("x", "user_id"), ["h", "user_id"],
-                                "left_semi")
-                    .select("user_id").distinct().withColumn("self", F.lit(1)))
-    via_hubs = (hub_sets.join(set_sizes, "hubs").join(self_reached, "user_id", "left")
-                .select("user_id", (F.col("n_hub") - F.coalesce("self", F.lit(0))).alias("n_far")))
-
-    return (full.select("user_id", F.size(F.array_remove("ids", F.col("user_id"))).cast("long")
-                        .alias("one_hop"))
-            .join(near_only, "user_id", "left").join(via_hubs, "user_id", "left")
-            .select("user_id", "one_hop",
-                    (F.coalesce("n_near", F.lit(0)) - F.coalesce("n_covered", F.lit(0))
-                     + F.coalesce("n_far", F.lit(0))).cast("long").alias("two_hop")))
-
-
-def friend_recommendations(lists: DataFrame, profiles: DataFrame, k: int = 5,
-                           path_budget: int = PATH_BUDGET) -> DataFrame:
-    """Up to ``k`` unlisted profiled ids per user, by how many of their friends list them.
-
-    Exact. ``score(u, v)`` counts the distinct friends ``w`` of ``u`` whose
-    list holds ``v``. Steps through ordinary friends are enumerated. A hub
-    (listers times list length over ``path_budget``) adds one to every id of
-    its list, so
-    for the ids reached only through hubs the order (hub count, then id)
-    depends only on the set of hubs a user lists: it is ranked once per
-    distinct hub set, and each user reads just the first entries of it, as
-    many as it may have to skip (its own list and its enumerated candidates)
-    plus ``k``, rounded up to a power of two: positions fall in power-of-two
-    bands, so the read is an equi-join on (hub set, band).
+    table = table.combine_chunks()
+    ids = pa.chunked_array(table.column("ids")).combine_chunks()
+    values, ends = ids.values.to_numpy(), ids.offsets.to_numpy()
+    owner, asks = table.column("user_id").to_numpy(), table.column("asks").to_numpy()
+    sent = np.flatnonzero(~asks)
+    sent = sent[np.argsort(owner[sent])]
+    names = owner[sent]
+
+    def entries(places: np.ndarray) -> np.ndarray:
+        return np.concatenate([values[:0], *(values[ends[p]:ends[p + 1]] for p in sent[places].tolist())])
+
+    users = []
+    for row in np.flatnonzero(asks).tolist():
+        own = np.sort(values[ends[row]:ends[row + 1]])
+        at = np.searchsorted(names, own)
+        kept = (at < len(names)) & (own != owner[row])
+        at = at[kept]
+        users.append((int(owner[row]), own, at[names[at] == own[kept]]))
+    listed = np.bincount(np.concatenate([sent[:0], *(at for _, _, at in users)]), minlength=len(sent))
+    hub = listed * (ends[1:] - ends[:-1])[sent] > path_budget
+    last, merged = None, None
+    for far, user, own, near in sorted(((tuple(at[hub[at]].tolist()), user, own, at[~hub[at]]) for user, own, at in users), key=lambda u: u[:2]):
+        if far != last:
+            last, merged = far, np.unique(entries(np.array(far, dtype=np.int64)), return_counts=True)
+        yield user, own, entries(near), merged
+
+
+def _within(ids: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of ``ids`` are among the sorted ``known``, and where."""
+    if not len(known):
+        return np.zeros(len(ids), dtype=bool), np.zeros(len(ids), dtype=np.int64)
+    at = np.minimum(np.searchsorted(known, ids), len(known) - 1)
+    return known[at] == ids, at
+
+
+def two_hop_reach(lists: DataFrame, path_budget: int = PATH_BUDGET, block_users: int = BLOCK_USERS) -> DataFrame:
+    """``user_id, one_hop, two_hop``: distinct ids reached in one or two steps. Exact."""
+    def count(table: pa.Table) -> pa.Table:
+        rows = []
+        for user, own, near, (far, _) in _each_user(table, path_budget):
+            near = np.unique(np.concatenate((own, near)))
+            reached = len(far) + np.count_nonzero(~_within(near, far)[0])
+            itself = _within(np.array([user]), near)[0][0] or _within(np.array([user]), far)[0][0]
+            rows.append((user, len(own) - np.count_nonzero(own == user), reached - int(itself)))
+        return pa.table(dict(zip(("user_id", "one_hop", "two_hop"), np.array(rows, dtype=np.int64).reshape(-1, 3).T, strict=True)))
+
+    full = _own_lists(lists)
+    return _in_blocks(full, full, count, "user_id bigint, one_hop bigint, two_hop bigint", block_users)
+
+
+def friend_recommendations(lists: DataFrame, profiles: DataFrame, k: int = 5, path_budget: int = PATH_BUDGET,
+                           block_users: int = BLOCK_USERS) -> DataFrame:
+    """Up to ``k`` unlisted profiled ids per user, by how many of the people they list have them listed.
+
+    Exact: ``user_id, rank, candidate, score``. An id that only hubs list ranks the same
+    for all users who list these hubs, so a user reads just as many of the first ones as
+    may have to be skipped, plus ``k``.
     """
-    full = (lists.select("user_id", distinct_ids(F.col("friends")).alias("ids"))
-            .where(F.size("ids") > 0))
-    has_profile = profiles.select(F.col("user_id").alias("candidate"))
-    hubs = _path_hubs(full, path_budget)
-    first = (full.select("user_id", F.explode(F.array_remove("ids", F.col("user_id"))).alias("w"))
-             .join(hubs, "w", "left"))
-    is_hub = F.coalesce(F.col("is_hub"), F.lit(False))
-    hub_of = first.where(is_hub).select("user_id", F.col("w").alias("h"))
-    entries = full.select(F.col("user_id").alias("w"), F.explode("ids").alias("candidate"))
-    hub_links = (full.join(hubs.withColumnRenamed("w", "user_id"), "user_id")
-                 .select(F.col("user_id").alias("h"), F.explode("ids").alias("candidate")))
-    listed = full.select("user_id", F.explode("ids").alias("candidate"))
-
-    # candidates reached through at least one short list, scored in full
-    near = (first.where(~is_hub).select("user_id", "w").join(entries, "w")
-            .where((F.col("candidate") != F.col("user_id")) & (F.col("candidate") != F.col("w")))
-            .groupBy("user_id", "candidate").agg(F.count(F.lit(1)).alias("near_score")))
-    near = near.join(listed, ["user_id", "candidate"], "left_anti")
-    hub_bonus = (near.select("user_id", "candidate").join(hub_of, "user_id")
-                 .join(hub_links, ["h", "candidate"], "left_semi")
-                 .where(F.col("candidate") != F.col("h"))
-                 .groupBy("user_id", "candidate").agg(F.count(F.lit(1)).alias("bonus")))
-    scored_near = (near.join(hub_bonus, ["user_id", "candidate"], "left")
-                   .join(has_profile, "candidate", "left_semi")
-                   .select("user_id", "candidate",
-                           (F.col("near_score") + F.coalesce("bonus", F.lit(0))).alias("score")))
-
-    # candidates reached only through hubs: a ranking per distinct hub set
-    hub_sets = hub_of.groupBy("user_id").agg(F.array_sort(F.collect_list("h")).alias("hubs"))
-    ranked = (hub_sets.select("hubs").distinct()
-              .select("hubs", F.explode("hubs").alias("h")).join(hub_links, "h")
-              .where(F.col("candidate") != F.col("h"))
-              .groupBy("hubs", "candidate").agg(F.count(F.lit(1)).alias("score"))
-              .join(has_profile, "candidate", "left_semi")
-              .withColumn("pos", F.row_number().over(
-                  Window.partitionBy("hubs").orderBy(F.col("score").desc(), F.col("candidate")))))
-    skip = (full.select("user_id", F.size("ids").alias("n_listed"))
-            .join(near.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_near")), "user_id", "left"))
-    # a ranked entry at position p sits in band ceil(log2 p); a user needing
-    # the first 2^c entries asks for bands 0..c, an equi-join on (hubs, band)
-    need = (hub_sets.join(skip, "user_id")
-            .select("user_id", "hubs",
-                    F.explode(F.sequence(F.lit(0), F.ceil(F.log2(
-                        F.col("n_listed") + F.coalesce("n_near", F.lit(0)) + F.lit(k + 1)))
-                        .cast("int"))).alias("band")))
-    banded = ranked.withColumn("band", F.ceil(F.log2(F.col("pos"))).cast("int"))
-    far = (need.join(banded, ["hubs", "band"])
-           .where(F.col("candidate") != F.col("user_id"))
-           .join(listed, ["user_id", "candidate"], "left_anti")
-           .join(near.select("user_id", "candidate"), ["user_id", "candidate"], "left_anti")
-           .select("user_id", "candidate", "score"))
-
-    order = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("candidate").asc())
-    return (scored_near.unionByName(far)
-            .withColumn("rank", F.row_number().over(order).cast("int"))
-            .where(F.col("rank") <= k)
-            .select("user_id", "rank", "candidate", F.col("score").cast("long").alias("score")))
+    def best(table: pa.Table) -> pa.Table:
+        found, order_of, order = [], None, None
+        for user, own, near, far in _each_user(table, path_budget):
+            if far is not order_of:
+                order_of, order = far, np.lexsort((far[0], -far[1]))
+            ids, score = np.unique(near, return_counts=True)
+            fresh = ~_within(ids, own)[0] & (ids != user)
+            ids, score = ids[fresh], score[fresh]
+            if len(order):
+                also, at = _within(ids, far[0])
+                score = score + np.where(also, far[1][at], 0)
+                first = order[:len(own) + len(ids) + 1 + k]
+                first = first[~_within(far[0][first], own)[0] & ~_within(far[0][first], ids)[0] & (far[0][first] != user)][:k]
+                ids, score = np.concatenate((ids, far[0][first])), np.concatenate((score, far[1][first]))
+            top = np.lexsort((ids, -score))[:k]
+            found.append(np.stack((np.full(len(top), user), np.arange(1, len(top) + 1), ids[top], score[top])))
+        user_id, rank, candidate, score = np.concatenate([np.empty((4, 0), dtype=np.int64), *found], axis=1)
+        return pa.table({"user_id": user_id, "rank": rank.astype(np.int32), "candidate": candidate, "score": score})
+
+    full = _own_lists(lists)
+    known = (full.select("user_id", F.explode("ids").alias("id"))
+             .join(profiles.select(F.col("user_id").alias("id")), "id", "left_semi")
+             .groupBy("user_id").agg(F.collect_list("id").alias("ids")))
+    return _in_blocks(full, known, best, "user_id bigint, rank int, candidate bigint, score bigint", block_users)
