@@ -23,36 +23,30 @@ from pyspark.sql import functions as F
 from kith.functions.lists import distinct_ids
 from kith.operators.edges import reciprocal_pairs
 from kith.operators.intersect import HUB_DEGREE, pair_intersections
-
-
-def reciprocal_adjacency(lists: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(pairs, adj)`` of G: its edges with degrees, and each vertex's neighbours.
-
-    A vertex's neighbour list is a subset of its own stored list, so it is
-    never larger than a row that already exists.
-    """
-    pairs = reciprocal_pairs(lists)
-    both = (pairs.select(F.col("user_a").alias("user_id"), F.col("user_b").alias("nbr"))
-            .unionByName(pairs.select(F.col("user_b").alias("user_id"), F.col("user_a").alias("nbr"))))
-    adj = (both.groupBy("user_id").agg(F.collect_list("nbr").alias("nbrs"))
-           .withColumn("degree", F.size("nbrs")))
-    return pairs, adj
+from kith.session import ensure_checkpoint_dir
 
 
 def triangle_counts(lists: DataFrame, hub_degree: int = HUB_DEGREE) -> DataFrame:
     """``user_id, degree, triangles`` for each vertex of G with an edge.
 
-    Each edge's common neighbours close one triangle each; a vertex sees
-    every one of its triangles from two of its edges, hence the halving.
+    Each edge points to its end with more friends, so that only few edges leave a vertex,
+    also a hub. A triangle is then found once: from the edge between its two vertices
+    with the fewest friends, whose other edges both lead to the third.
     """
-    pairs, adj = reciprocal_adjacency(lists)
-    shared = pair_intersections(pairs, adj, exclude_endpoints=True, hub_degree=hub_degree)
-    per_edge = shared.select("user_a", "user_b", F.size("common").cast("long").alias("t"))
-    ends = (per_edge.select(F.col("user_a").alias("user_id"), "t")
-            .unionByName(per_edge.select(F.col("user_b").alias("user_id"), "t")))
-    tri = ends.groupBy("user_id").agg((F.sum("t") / 2).cast("long").alias("triangles"))
-    return (adj.select("user_id", F.col("degree").cast("long").alias("degree"))
-            .join(tri, "user_id", "left")
+    ensure_checkpoint_dir(lists.sparkSession)
+    pairs = reciprocal_pairs(lists).checkpoint()  # stored, as are the edges: several steps read them
+    degrees = (pairs.select(F.explode(F.array("user_a", "user_b")).alias("user_id"))
+               .groupBy("user_id").agg(F.count(F.lit(1)).alias("degree")).checkpoint())
+    ends = F.array(*(F.struct(F.col(f"degree_{x}").alias("degree"), F.col(f"user_{x}").alias("id")) for x in "ab"))
+    edges = (pairs.join(degrees.toDF("user_a", "degree_a"), "user_a").join(degrees.toDF("user_b", "degree_b"), "user_b")
+             .select(F.array_sort(ends).alias("e")).select(F.col("e")[0]["id"].alias("user_a"), F.col("e")[1]["id"].alias("user_b")).checkpoint())
+    outward = edges.groupBy(F.col("user_a").alias("user_id")).agg(F.collect_list("user_b").alias("nbrs")).withColumn("degree", F.size("nbrs"))
+    shared = pair_intersections(edges, outward, exclude_endpoints=False, hub_degree=hub_degree)
+    n = F.size("common").cast("long")
+    corners = F.concat(F.array(F.struct(F.col("user_a").alias("user_id"), n.alias("t")), F.struct(F.col("user_b").alias("user_id"), n.alias("t"))),
+                       F.transform("common", lambda x: F.struct(x.alias("user_id"), F.lit(1).cast("long").alias("t"))))
+    tri = shared.select(F.inline(corners)).groupBy("user_id").agg(F.sum("t").alias("triangles"))
+    return (degrees.join(tri, "user_id", "left")
             .select("user_id", "degree", F.coalesce("triangles", F.lit(0)).cast("long").alias("triangles")))
 
 
