@@ -78,3 +78,13 @@ def test_purged_lists_keep_order_and_repeats(spark):
     got = {r.user_id: r.friends for r in purged.collect()}
     assert got[3] == [1, 2, 3, 4] and got[5] == [1] and got[11] == [] and got[12] is None and got[13] == [1, 1, 2]
     assert purge_lists(purged, existing_accounts(purged, profiles)).exceptAll(purged).isEmpty()
+
+
+def test_cores_end_when_every_user_has_support(spark, tmp_path, monkeypatch):
+    """A chain settles from its ends, step by step; the clique beside it has support from the start."""
+    monkeypatch.setattr(circles, "scratch_path", lambda spark, name: f"{tmp_path}/{name}")
+    friends = [(i, [x for x in (i - 1, i + 1) if 1 <= x <= 6]) for i in range(1, 7)] + [(i, [11, 12, 13, 14]) for i in range(11, 15)]
+    got = circles.core_numbers(spark.createDataFrame(friends, "user_id bigint, friends array<bigint>"))
+    assert {r.user_id: r.core for r in got.collect()} == dict.fromkeys(range(1, 7), 1) | dict.fromkeys(range(11, 15), 3)
+    last = max(tmp_path.glob("cores/step=*"), key=lambda p: int(p.name.split("=")[1]))
+    assert spark.read.parquet(str(last)).where("support < core").isEmpty()
