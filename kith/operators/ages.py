@@ -2,9 +2,11 @@
 
 Every list entry looks up its friend's age with an equi-join keyed on the
 friend id. That key is heavily skewed (a celebrity may sit in a tenth of all
-lists), and the profile side grows with the data, so the join is left to a
-sort-merge join with adaptive skew splitting rather than an unchecked
-broadcast; per-user sums are partially aggregated before their shuffle.
+lists), and the profile side grows with the data. So each task of the join
+keeps only its share of the profiles in memory and streams the entries past
+them, neither sorted nor stored. The entries are then dealt by user before
+they are summed: after the join, a task has entries of nearly all users, and
+sums for all of them would not fit.
 """
 
 from __future__ import annotations
@@ -39,7 +41,7 @@ def attach_friend_ages(lists: DataFrame, profiles: DataFrame,
                        as_of: dt.date | str | None = None) -> DataFrame:
     """``user_id, pos, friend_id, friend_age``; unknown friends keep a NULL age."""
     return (explode_friends(lists)
-            .join(known_ages(profiles, as_of), "friend_id", "left")
+            .join(known_ages(profiles, as_of).hint("shuffle_hash"), "friend_id", "left")
             .select("user_id", "pos", "friend_id", "friend_age"))
 
 
@@ -62,7 +64,7 @@ def avg_friend_age(lists: DataFrame, profiles: DataFrame,
                    as_of: dt.date | str | None = None) -> DataFrame:
     """``user_id, entries, known, avg_friend_age`` over known friends only."""
     return (attach_friend_ages(lists, profiles, as_of)
-            .groupBy("user_id")
+            .repartition("user_id").groupBy("user_id")
             .agg(F.count(F.lit(1)).cast("int").alias("entries"),
                  F.count("friend_age").cast("int").alias("known"),
                  F.avg("friend_age").alias("avg_friend_age")))

@@ -3,7 +3,7 @@ operator for the top pairs, and scans that read only the columns they need."""
 
 import pytest
 
-from kith.operators import common
+from kith.operators import ages, common
 from kith.operators.purge import existing_accounts, purge_rows
 from kith.plans import changes, estimates, graph, text_reports
 
@@ -83,3 +83,18 @@ def test_join_on_a_hot_account_is_split(spark):
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+@pytest.mark.parametrize("job", [graph.avg_friend_age], ids=lambda j: j.__name__)
+def test_friends_profiles_are_neither_broadcast_nor_sorted(spark, sf001, job):
+    text = plan_text(job(spark, sf001)) if job is not graph.rank_by_friend_age else plan_text(
+        ages.friend_age_report(graph.tables.friend_lists(spark, sf001), graph.tables.profiles(spark, sf001)))
+    joins = [line for line in text.splitlines() if "Join [friend_id" in line]
+    assert joins and all("ShuffledHashJoin" in line for line in joins)
+
+
+def test_entries_are_dealt_by_user_before_their_ages_are_summed(spark, sf001):
+    lines = plan_text(graph.avg_friend_age(spark, sf001)).splitlines()
+    sums = [i for i, line in enumerate(lines) if "HashAggregate" in line]
+    dealt = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning(user_id" in line)
+    assert len(sums) == 2 and max(sums) < dealt
