@@ -144,8 +144,8 @@ def friends_same_city(lists: DataFrame, profiles: DataFrame) -> DataFrame:
     users = (lists.select("user_id", F.explode(F.array_distinct("friends")).alias("friend_id"))
              .where(F.col("friend_id") != F.col("user_id")))
     prof = profiles.select("user_id", norm.alias("city_key"))
-    joined = (users.join(prof.toDF("friend_id", "friend_city"), "friend_id")
-              .join(prof.toDF("user_id", "own_city"), "user_id"))
+    joined = (users.join(prof.toDF("friend_id", "friend_city").hint("shuffle_hash"), "friend_id")
+              .join(prof.toDF("user_id", "own_city").hint("shuffle_hash"), "user_id"))
     counts = (joined.groupBy("user_id")
               .agg(F.count(F.lit(1)).alias("friends_with_profile"),
                    F.sum((F.col("own_city").isNotNull()

@@ -85,7 +85,7 @@ def test_join_on_a_hot_account_is_split(spark):
             spark.conf.set(name, value)
 
 
-@pytest.mark.parametrize("job", [graph.avg_friend_age, graph.age_homophily, estimates.approx_friend_age_quantiles, graph.rank_by_friend_age], ids=lambda j: j.__name__)
+@pytest.mark.parametrize("job", [graph.avg_friend_age, graph.age_homophily, estimates.approx_friend_age_quantiles, graph.rank_by_friend_age, graph.friends_same_city], ids=lambda j: j.__name__)
 def test_friends_profiles_are_neither_broadcast_nor_sorted(spark, sf001, job):
     text = plan_text(job(spark, sf001)) if job is not graph.rank_by_friend_age else plan_text(
         ages.friend_age_report(graph.tables.friend_lists(spark, sf001), graph.tables.profiles(spark, sf001)))
