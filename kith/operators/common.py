@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from kith.functions.lists import linked_ids
 from kith.operators.edges import adjacency, lookup_adjacency, reciprocal_pairs
-from kith.operators.intersect import (HUB_DEGREE, intersect_light, pair_intersections,
-                                      probe_hub_links)
+from kith.operators.intersect import (HUB_DEGREE, intersect_hubs, intersect_light, pair_intersections,
+                                      probe_hub_links, side_by_side)
 
 #: Lists among which the search for the top pairs starts, about.
 FIRST_LISTS = 1000
@@ -73,8 +73,11 @@ def reciprocal_overlap(lists: DataFrame, hub_degree: int = HUB_DEGREE) -> DataFr
     """
     adj = adjacency(lists).where(F.col("degree") > 0)
     pairs = reciprocal_pairs(lists, with_degrees=True)
-    shared = pair_intersections(pairs, adj, exclude_endpoints=True, hub_degree=hub_degree)
-    return (pairs.join(shared, ["user_a", "user_b"], "left")
+    is_light = F.greatest("degree_a", "degree_b") <= hub_degree
+    hub_pairs = pairs.where(~is_light)
+    heavy = hub_pairs.join(intersect_hubs(hub_pairs, adj, exclude_endpoints=True, hub_degree=hub_degree), ["user_a", "user_b"], "left")
+    # Counted where the two lists meet; neither they nor the shared ids are moved again.
+    return (side_by_side(pairs.where(is_light), adj, exclude_endpoints=True).unionByName(heavy)
             .select("user_a", "user_b", "degree_a", "degree_b",
                     F.coalesce(F.size("common"), F.lit(0)).cast("long").alias("n_common")))
 

@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 
 from kith.operators import graph_stats
+from kith.operators.intersect import side_by_side
 
 
 @pytest.fixture(scope="module")
@@ -29,3 +30,14 @@ def test_blocks_give_the_same_answers(spark, listed, path_budget):
     assert {tuple(r) for r in two.collect()} == reach
     suggested = graph_stats.friend_recommendations(lists, profiles, 5, path_budget, block_users=8)
     assert {tuple(r) for r in suggested.collect()} == best
+
+
+def test_only_the_shorter_list_is_moved(spark, listed):
+    adj = spark.createDataFrame([(u, sorted(x), len(x)) for u, x in listed.items()], "user_id bigint, nbrs array<bigint>, degree int")
+    pairs = [(a, b) for a in (3, 7, 8, 20) for b in (5, 7, 8, 30) if a != b]
+    asked = spark.createDataFrame([(a, b, len(listed[a]), len(listed[b])) for a, b in pairs], "user_a bigint, user_b bigint, degree_a int, degree_b int")
+    met = side_by_side(asked, adj, exclude_endpoints=True)
+    assert {(r.user_a, r.user_b, r.degree_a, r.degree_b, frozenset(r.common)) for r in met.collect()} == {
+        (a, b, len(listed[a]), len(listed[b]), frozenset((listed[a] & listed[b]) - {a, b})) for a, b in pairs}
+    plan = met._jdf.queryExecution().optimizedPlan().toString()
+    assert "AS short_id" in plan and plan.index("Join Inner, (long_id") < plan.index("Join Inner, (short_id")
