@@ -5,7 +5,7 @@ other). Triangle counts reuse the degree-aware pair intersection, so a hub's
 neighbour list is never copied once per edge.
 
 Reach and suggestions need each list at everyone who lists its owner. Users are dealt
-into blocks, and a list is sent once to every block that needs it, as an array; the
+into blocks, and a list is sent once to every block that needs it, packed; the
 two-step paths themselves exist only while one user is worked on. A hub's list is
 merged once for all users of a block who list the same hubs.
 """
@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kith.functions.lists import distinct_ids
+from kith.functions.packed import unpack, with_packed
 from kith.operators.edges import reciprocal_pairs
 from kith.operators.intersect import HUB_DEGREE, pair_intersections
 from kith.session import ensure_checkpoint_dir
@@ -73,9 +74,10 @@ def _in_blocks(full: DataFrame, reached: DataFrame, answer: Callable[[pa.Table],
     """``answer`` for blocks of the users of ``full``, each with all lists of ``reached`` that they list."""
     blocks = math.ceil(full.count() / block_users) or 1
     placed = full.select(F.pmod(F.xxhash64("user_id"), F.lit(blocks)).alias("block"), "user_id", "ids")
-    needed = placed.select("block", F.explode(F.array_remove("ids", F.col("user_id"))).alias("user_id")).distinct()
-    sent = needed.join(reached, "user_id").select("block", "user_id", "ids", F.lit(False).alias("asks"))
-    return placed.withColumn("asks", F.lit(True)).unionByName(sent).groupBy("block").applyInArrow(answer, schema)
+    # dealt by user before it is made distinct, so that the join needn't move it again
+    needed = placed.select("block", F.explode(F.array_remove("ids", F.col("user_id"))).alias("user_id")).repartition("user_id").distinct()
+    sent = needed.join(with_packed(reached), "user_id").select("block", "user_id", "ids", F.lit(False).alias("asks"))
+    return with_packed(placed).withColumn("asks", F.lit(True)).unionByName(sent).groupBy("block").applyInArrow(answer, schema)
 
 
 def _each_user(table: pa.Table, path_budget: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, tuple[np.ndarray, np.ndarray]]]:
@@ -85,8 +87,7 @@ def _each_user(table: pa.Table, path_budget: int) -> Iterator[tuple[int, np.ndar
     the same hubs follow each other and share one such pair.
     """
     table = table.combine_chunks()
-    ids = pa.chunked_array(table.column("ids")).combine_chunks()
-    values, ends = ids.values.to_numpy(), ids.offsets.to_numpy()
+    values, ends = unpack(table.column("ids").chunk(0))
     owner, asks = table.column("user_id").to_numpy(), table.column("asks").to_numpy()
     sent = np.flatnonzero(~asks)
     sent = sent[np.argsort(owner[sent])]
@@ -97,7 +98,7 @@ def _each_user(table: pa.Table, path_budget: int) -> Iterator[tuple[int, np.ndar
 
     users = []
     for row in np.flatnonzero(asks).tolist():
-        own = np.sort(values[ends[row]:ends[row + 1]])
+        own = values[ends[row]:ends[row + 1]]
         at = np.searchsorted(names, own)
         kept = (at < len(names)) & (own != owner[row])
         at = at[kept]
