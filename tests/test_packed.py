@@ -1,11 +1,13 @@
 """Packed id lists: nothing is lost, and suggestions move them instead of arrays."""
 
+import datetime as dt
 import random
 
 import numpy as np
 
 from kith.functions.packed import pack, unpack
 from kith.operators.graph_stats import friend_recommendations, two_hop_reach
+from kith.operators.history import recommendation_hits
 
 
 def test_packed_lists_come_back():
@@ -28,3 +30,13 @@ def test_lists_are_moved_packed(spark):
         types = [moved.apply(k).dataType().sql() for k in range(moved.size())]
         assert "BINARY" in types and not any(t.startswith("ARRAY") for t in types)
     assert [tuple(r) for r in friend_recommendations(lists, lists).collect()] == [(1, 1, 4, 1)]
+
+
+def test_hits_of_suggestions_move_packed_lists(spark):
+    lists = spark.createDataFrame([(1, [2, 3]), (2, [4, 3, 4]), (3, [4, 5])], "user_id bigint, friends array<bigint>")
+    profiles = spark.range(1, 6).withColumnRenamed("id", "user_id")
+    changes = spark.createDataFrame([(1, 5, "add", dt.datetime(2026, 3, 9, tzinfo=dt.timezone.utc))],
+                                    "user_id bigint, friend_id bigint, action string, changed_at timestamp")
+    hits = recommendation_hits(friend_recommendations(lists, profiles), changes)
+    assert {(r["rank"], r.suggested, r.hits) for r in hits.collect()} == {(1, 2, 0), (2, 1, 1)}
+    assert "MapInArrow" in hits._jdf.queryExecution().optimizedPlan().toString()
