@@ -69,11 +69,26 @@ def _own_lists(lists: DataFrame) -> DataFrame:
     return lists.select("user_id", distinct_ids(F.col("friends")).alias("ids")).where(F.size("ids") > 0)
 
 
+def _placed(full: DataFrame, block_users: int) -> DataFrame:
+    """``block, user_id, ids``: blocks of about ``block_users`` users, in which many list the same people.
+
+    Each user follows the listed id whose hash is least. Friends have many friends in common
+    and so often follow the same one; the lists they all need are then sent to one block only.
+    Those who follow a celebrity are dealt over several blocks.
+    """
+    blocks = math.ceil(full.count() / block_users) or 1
+    followers = full.withColumn("followed", F.array_min(F.transform("ids", lambda x: F.xxhash64(x))))
+    crowd = max(block_users // 8, 1)
+    crowds = followers.groupBy("followed").agg(F.ceil(F.count(F.lit(1)) / crowd).alias("parts")).where("parts > 1")
+    part = F.pmod(F.xxhash64("user_id"), F.coalesce("parts", F.lit(1)))
+    return (followers.join(F.broadcast(crowds), "followed", "left")
+            .select(F.pmod(F.xxhash64("followed", part), F.lit(blocks)).alias("block"), "user_id", "ids"))
+
+
 def _in_blocks(full: DataFrame, reached: DataFrame, answer: Callable[[pa.Table], pa.Table], schema: str,
                block_users: int) -> DataFrame:
     """``answer`` for blocks of the users of ``full``, each with all lists of ``reached`` that they list."""
-    blocks = math.ceil(full.count() / block_users) or 1
-    placed = full.select(F.pmod(F.xxhash64("user_id"), F.lit(blocks)).alias("block"), "user_id", "ids")
+    placed = _placed(full, block_users)
     # dealt by user before it is made distinct, so that the join needn't move it again
     needed = placed.select("block", F.explode(F.array_remove("ids", F.col("user_id"))).alias("user_id")).repartition("user_id").distinct()
     sent = needed.join(with_packed(reached), "user_id").select("block", "user_id", "ids", F.lit(False).alias("asks"))

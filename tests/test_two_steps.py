@@ -41,3 +41,13 @@ def test_only_the_shorter_list_is_moved(spark, listed):
         (a, b, len(listed[a]), len(listed[b]), frozenset((listed[a] & listed[b]) - {a, b})) for a, b in pairs}
     plan = met._jdf.queryExecution().optimizedPlan().toString()
     assert "AS short_id" in plan and plan.index("Join Inner, (long_id") < plan.index("Join Inner, (short_id")
+
+
+def test_users_who_list_the_same_people_share_a_block(spark):
+    circles = spark.createDataFrame([(10 * c + i, list(range(10 * c, 10 * c + 10))) for c in range(40) for i in range(10)],
+                                    "user_id bigint, ids array<bigint>")
+    placed = graph_stats._placed(circles, block_users=80).collect()
+    assert len(placed) == 400 and len({r.block for r in placed}) > 1
+    assert len({(r.block, r.user_id // 10) for r in placed}) == 40
+    fans = spark.createDataFrame([(u, [1000]) for u in range(400)], "user_id bigint, ids array<bigint>")
+    assert len({r.block for r in graph_stats._placed(fans, block_users=80).collect()}) > 1
