@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from kith.operators import ages, changes, common, graph_stats, history, purge
 from kith.operators.edges import adjacency
 from kith.operators.intersect import HUB_DEGREE, pair_intersections
-from kith.session import ensure_checkpoint_dir, scratch_path
+from kith.session import ensure_checkpoint_dir, scratch_path, written
 from kith.sources import tables
 from kith.sources.committed import read_committed, stored, write_once
 
@@ -97,11 +97,11 @@ def _touching_pairs(merged: DataFrame, touched: DataFrame) -> tuple[DataFrame, D
     lo, hi = F.least("user_id", "friend_id"), F.greatest("user_id", "friend_id")
     forward = F.col("user_id") < F.col("friend_id")
     grouped = (links.groupBy(lo.alias("user_a"), hi.alias("user_b"))
-               .agg(F.count(F.lit(1)).alias("n"),
-                    F.max("changed").alias("changed"),
+               .agg(F.max("changed").alias("changed"),
                     F.max(F.when(forward, F.col("degree"))).alias("degree_a"),
                     F.max(F.when(~forward, F.col("degree"))).alias("degree_b")))
-    return grouped.where((F.col("n") == 2) & F.col("changed")).drop("n", "changed"), adj
+    # stored, as pairs with and without long lists are worked on apart
+    return written(grouped.where("changed and degree_a is not null and degree_b is not null").drop("changed"), "touching_pairs"), adj
 
 
 def _updated_pairs(stored: DataFrame, merged: DataFrame, touched: DataFrame,

@@ -58,3 +58,13 @@ def test_estimated_reach_of_long_lists(spark):
     lists = spark.createDataFrame(list(listed.items()), "user_id bigint, friends array<bigint>")
     found = {r.user_id: r.est_two_hop for r in estimates.approx_two_hop_reach(lists).collect()}
     assert found == {0: 10_100, 200: 0} | dict.fromkeys(range(1, 101), 100)
+
+
+def test_lists_move_packed_to_be_compared(spark):
+    lists = {1: [-2**63, 2, 5, 2**63 - 1], 2: [-2**63, 1, 5, 7, 2**63 - 1], 3: []}
+    adj = spark.createDataFrame([(u, x, len(x)) for u, x in lists.items()], "user_id bigint, nbrs array<bigint>, degree int")
+    asked = spark.createDataFrame([(1, 2, 4, 5), (1, 3, 4, 0)], "user_a bigint, user_b bigint, degree_a int, degree_b int")
+    met = side_by_side(asked, adj, exclude_endpoints=True)
+    assert {(r.user_a, r.user_b): r.common for r in met.collect()} == {(1, 2): [-2**63, 5, 2**63 - 1], (1, 3): []}
+    plan = met._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("MapInArrow") < plan.index("Join Inner") < plan.rindex("MapInArrow")
